@@ -46,6 +46,8 @@ WKT_TAGS = {
 }
 WKB_CODES = {POINT: 1, LINESTRING: 2, POLYGON: 3, MULTIPOINT: 4, MULTILINESTRING: 5, MULTIPOLYGON: 6}
 
+OVERLAP_TOLERANCE = 1e-9
+
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _TUPLE = rf"({_NUM})\s+({_NUM})(?:\s+{_NUM})*"
 
@@ -240,6 +242,7 @@ def _assemble(g: Column, parts: Column, edges: Column, verts: Column) -> Column:
         g["kind"].alias("kind"),
         g["parts"].alias("parts"),
         dim.alias("dim"),
+        F.when(dim == 2, _sum(F.transform(F.flatten(parts), ring_signed_area))).otherwise(F.lit(0.0)).alias("area"),
         parts.alias("oparts"),
         edges.alias("edges"),
         aedges.alias("aedges"),
@@ -259,7 +262,7 @@ def area(g_: Column) -> Column:
 
 
 def _area(g: Column) -> Column:
-    a = _sum(F.transform(F.flatten(g["oparts"]), ring_signed_area))
+    a = g["area"]
     return F.when(g.isNull() | g["is_empty"], F.lit(None).cast("double")).when(g["dim"] == 2, a).otherwise(F.lit(0.0))
 
 
@@ -590,7 +593,12 @@ def overlap_area(f: Column, z: Column) -> Column:
             lambda acc2, b: acc2 + a["s"] * b["s"] * _lower_integral(a, b),
         ),
     )
-    return F.when((f["dim"] == 2) & (z["dim"] == 2), F.greatest(total, F.lit(0.0))).otherwise(F.lit(0.0))
+    # Edges shared by both polygons leave a rounding residue of order 1e-16 of
+    # the coordinate products; anything below 1e-9 of the smaller area is zero.
+    tol = F.lit(OVERLAP_TOLERANCE) * F.least(F.abs(f["area"]), F.abs(z["area"]))
+    return F.when((f["dim"] == 2) & (z["dim"] == 2), _let(total, lambda t: F.when(t > tol, t).otherwise(F.lit(0.0)))).otherwise(
+        F.lit(0.0)
+    )
 
 
 def _segment_inside_length(a: Column, zedges: Column) -> Column:

@@ -35,7 +35,7 @@ def _pairs(obj: Column, pattern: str) -> Column:
 
 
 def _lookup(pairs: Column, key: Column) -> Column:
-    return F.element_at(F.filter(pairs, lambda p: p["k"] == key), 1)["v"]
+    return F.try_element_at(F.filter(pairs, lambda p: p["k"] == key), F.lit(1))["v"]
 
 
 def members_as_text(obj: Column) -> Column:
