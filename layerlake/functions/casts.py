@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..spec import GUID_WIDTH, TEXT_CAP
 
-NTZ_EPOCH = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+def ntz_epoch() -> Column:
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+
 EASTERN = "America/New_York"
 
 # Number and integer spellings accepted in text (after trimming spaces).
@@ -77,7 +79,7 @@ def epoch_ms_to_utc(c: Column, on_error: str = "raise") -> Column:
     t = blank_to_null(c)
     secs = (t.try_cast("double") / F.lit(1000.0)).try_cast("bigint")
     secs = _guard(secs, t, "epoch milliseconds", on_error)
-    return F.timestamp_add("SECOND", secs, NTZ_EPOCH)
+    return F.timestamp_add("SECOND", secs, ntz_epoch())
 
 
 def cast_epoch_ms(c: Column, tz: str = EASTERN, on_error: str = "raise") -> Column:

@@ -377,23 +377,29 @@ def _le_bytes_hex(h: Column, nbytes: int) -> Column:
 
 
 def _u32(n: Column) -> Column:
-    return _le_bytes_hex(F.lpad(F.hex(n.cast("bigint")), 8, "0"), 4)
+    return _let(F.lpad(F.hex(n.cast("bigint")), 8, "0"), lambda h: _le_bytes_hex(h, 4))
 
 
 def _f64(x: Column) -> Column:
     """IEEE-754 little-endian hex of a double, from its exponent and mantissa."""
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a)).cast("int")
-    q0 = a / F.pow(F.lit(2.0), e0)
-    e = e0 + F.when(q0 >= 2.0, 1).when(q0 < 1.0, -1).otherwise(0)
-    mant = ((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(2**52))).cast("bigint")
-    bits = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(mant)
-    bits = F.when(x < 0, bits.bitwiseOR(F.shiftleft(F.lit(1).cast("bigint"), 63))).otherwise(bits)
-    h = F.lpad(F.hex(bits), 16, "0")
+
+    def from_abs(a):
+        def from_e0(e0):
+            q0 = a / F.pow(F.lit(2.0), e0)
+            return _let(e0 + F.when(q0 >= 2.0, 1).when(q0 < 1.0, -1).otherwise(0), from_e)
+
+        def from_e(e):
+            mant = ((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(2**52))).cast("bigint")
+            bits = F.shiftleft((e + 1023).cast("bigint"), 52).bitwiseOR(mant)
+            bits = F.when(x < 0, bits.bitwiseOR(F.shiftleft(F.lit(1).cast("bigint"), 63))).otherwise(bits)
+            return _let(F.lpad(F.hex(bits), 16, "0"), lambda h: _le_bytes_hex(h, 8))
+
+        return _let(F.floor(F.log2(a)).cast("int"), from_e0)
+
     return (
         F.when(F.isnan(x), F.lit("000000000000F87F"))
         .when(x == 0, F.lit("0000000000000000"))
-        .otherwise(_le_bytes_hex(h, 8))
+        .otherwise(_let(F.abs(x), from_abs))
     )
 
 

@@ -14,6 +14,62 @@ from .tables import AMENITY_LAYER, read_table
 DRIFT_LIMIT_METRES = 25.0
 
 
+# Reference SQL (DuckDB dialect) over ``asset_register`` and ``bronze_amenity``.
+CURRENT_ASSETS_CTE = """
+assets AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY CODE ORDER BY LAST_UPDATE_TS DESC) AS rn FROM asset_register
+  ) WHERE rn = 1
+)"""
+
+ASSET_REGISTER_CURRENT_SQL = "WITH" + CURRENT_ASSETS_CTE + "\nSELECT * FROM assets"
+
+REGISTER_DUPLICATE_LINKS_SQL = (
+    "WITH"
+    + CURRENT_ASSETS_CTE
+    + """
+SELECT lower(GISLAYER) AS gislayer, GISOBJID AS gisobjid, count(*) AS assets, string_agg(CODE, ',' ORDER BY CODE) AS codes
+FROM assets WHERE GISOBJID IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+)
+
+GISOBJID_PRECISION_LOSS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC) AS rn
+    FROM bronze_amenity WHERE INGEST_TS IS NOT DISTINCT FROM (SELECT max(INGEST_TS) FROM bronze_amenity)
+  ) WHERE rn = 1
+)
+SELECT OBJECTID AS objectid, GISOBJID AS gisobjid, CAST(trim(GISOBJID) AS DECIMAL(20,0)) AS exact,
+       CAST(trunc(CAST(trim(GISOBJID) AS DOUBLE)) AS BIGINT) AS via_double
+FROM cur
+WHERE regexp_matches(trim(GISOBJID), '^[+-]?[0-9]+$')
+  AND CAST(trim(GISOBJID) AS DECIMAL(20,0)) <> CAST(trunc(CAST(trim(GISOBJID) AS DOUBLE)) AS DECIMAL(20,0))
+"""
+
+REGISTER_LOCATION_DRIFT_SQL = (
+    "WITH"
+    + CURRENT_ASSETS_CTE
+    + """,
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC) AS rn
+    FROM bronze_amenity WHERE INGEST_TS IS NOT DISTINCT FROM (SELECT max(INGEST_TS) FROM bronze_amenity)
+  ) WHERE rn = 1
+),
+pairs AS (
+  SELECT a.CODE, c.OBJECTID, sqrt((a.XLOCATION - c.X) ^ 2 + (a.YLOCATION - c.Y) ^ 2) AS distance
+  FROM cur c JOIN assets a
+    ON lower(a.GISLAYER) = 'playamenities'
+   AND regexp_matches(trim(c.GISOBJID), '^[+-]?[0-9]+$')
+   AND CAST(a.GISOBJID AS DECIMAL(38,0)) = CAST(trim(c.GISOBJID) AS DECIMAL(38,0))
+  WHERE a.XLOCATION IS NOT NULL AND a.YLOCATION IS NOT NULL AND c.X IS NOT NULL AND c.Y IS NOT NULL
+)
+SELECT CODE AS code, OBJECTID AS objectid, distance FROM pairs WHERE distance > 25
+"""
+)
+
+
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_register")
 

@@ -305,3 +305,17 @@ def tract_crosswalk(spark: SparkSession, data_dir: str, old: str = "CENSUSTRACT2
     return shared.join(F.broadcast(areas), "tract_2010").select(
         "tract_2010", "tract_2020", "shared_area", (F.col("shared_area") / F.col("a")).alias("share_of_2010")
     )
+
+
+def enrich_features(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
+    """The 39-column spatial tail for ``features`` (``fid`` and ``geom``), in bronze order."""
+    from ..spec import ZONE_SETS, spatial_tail_columns
+
+    tail = SP.enrich_locations(spark, features, _zones(spark, data_dir), list(ZONE_SETS), PARK_SET, PROJECTION)
+    return tail.select("fid", *spatial_tail_columns(silver=False))
+
+
+def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodings, centroid, measures and all zone lookups of every current landed Feature."""
+    g = raw_current_geometries(spark, data_dir).select(F.struct("layer_name", "feature_id").alias("fid"), "geom")
+    return _unpack_raw(enrich_features(spark, data_dir, g))
