@@ -38,6 +38,15 @@ def _lookup(pairs: Column, key: Column) -> Column:
     return F.try_element_at(F.filter(pairs, lambda p: p["k"] == key), F.lit(1))["v"]
 
 
+def _let(value: Column, fn) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``fn``.
+
+    An expression from outside a lambda is otherwise evaluated again for every
+    element the lambda visits.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def members_as_text(obj: Column) -> Column:
     """map<string,string> of an object's members: strings unquoted, numbers as written.
 
@@ -45,10 +54,12 @@ def members_as_text(obj: Column) -> Column:
     keeps its key with a NULL value.
     """
     parsed = F.from_json(obj, "map<string,string>")
-    nums = _pairs(obj, NUMBER_MEMBER_RE)
-    return F.transform_values(
-        parsed,
-        lambda k, v: F.when(v.rlike(r"^-?[0-9]"), F.coalesce(_lookup(nums, k), v)).otherwise(v),
+    return _let(
+        _pairs(obj, NUMBER_MEMBER_RE),
+        lambda nums: F.transform_values(
+            parsed,
+            lambda k, v: F.when(v.rlike(r"^-?[0-9]"), F.coalesce(_lookup(nums, k), v)).otherwise(v),
+        ),
     )
 
 
@@ -71,18 +82,19 @@ def kind_of(first_char: Column) -> Column:
 
 def typed_members(obj: Column) -> Column:
     """array<struct<name, text, kind>>: each member's text (as written) and JSON kind."""
-    texts = members_as_text(obj)
-    kinds = member_kinds(obj)
-    return F.transform(
-        F.map_entries(texts),
-        lambda e: F.struct(
-            e["key"].alias("name"),
-            e["value"].alias("text"),
-            F.when(e["value"].isNull(), F.lit("null"))
-            .otherwise(F.coalesce(kind_of(_lookup(kinds, e["key"])), F.lit("string")))
-            .alias("kind"),
-        ),
-    )
+    def build(kinds):
+        return F.transform(
+            F.map_entries(members_as_text(obj)),
+            lambda e: F.struct(
+                e["key"].alias("name"),
+                e["value"].alias("text"),
+                F.when(e["value"].isNull(), F.lit("null"))
+                .otherwise(F.coalesce(kind_of(_lookup(kinds, e["key"])), F.lit("string")))
+                .alias("kind"),
+            ),
+        )
+
+    return _let(member_kinds(obj), build)
 
 
 def canonical_value(text: Column, kind: Column) -> Column:
