@@ -74,8 +74,12 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_register")
 
 
+FEATURE_COLUMNS = ("OBJECTID", "GlobalID", "GISOBJID", "PARK_CODE", "STATUS", "X", "Y", "INGEST_FILE", "INGEST_TS")
+
+
 def _current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_snapshot(read_table(spark, data_dir, "bronze_amenity"))
+    """Current amenities, reading only the columns the register jobs use."""
+    return current_snapshot(read_table(spark, data_dir, "bronze_amenity").select(*FEATURE_COLUMNS))
 
 
 def merge_register_export(spark: SparkSession, export: DataFrame, table_path: str) -> DataFrame:

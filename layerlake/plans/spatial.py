@@ -40,17 +40,21 @@ def raw_current_geometries(spark: SparkSession, data_dir: str, layer: str | None
 
 
 def _raw_features(spark, data_dir, layer=None) -> DataFrame:
+    """Current landed Features with prepared geometry, materialized once for the joins that reuse them."""
     geoms = raw_current_geometries(spark, data_dir, layer)
-    return SP.prepare_features(geoms, F.col("geom"), ["layer_name", "feature_id"])
+    return SP.materialize(SP.prepare_features(geoms, F.col("geom"), ["layer_name", "feature_id"]))
 
 
-def bronze_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_snapshot(read_table(spark, data_dir, "bronze_amenity"))
+def bronze_current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    bronze = read_table(spark, data_dir, "bronze_amenity")
+    if columns is not None:
+        bronze = bronze.select(*dict.fromkeys(list(columns) + ["OBJECTID", "INGEST_FILE", "INGEST_TS"]))
+    return current_snapshot(bronze)
 
 
 def _bronze_features(spark, data_dir, keep=None) -> DataFrame:
-    cur = bronze_current(spark, data_dir)
-    return SP.prepare_features(cur, G.geometry_from_wkt(F.col("GEOMWKT")), ["OBJECTID"], keep)
+    cur = bronze_current(spark, data_dir, ["GEOMWKT"] + list(keep or []))
+    return SP.materialize(SP.prepare_features(cur, G.geometry_from_wkt(F.col("GEOMWKT")), ["OBJECTID"], keep))
 
 
 def _unpack_raw(df: DataFrame) -> DataFrame:
@@ -246,7 +250,7 @@ def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_audit(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> DataFrame:
     """Current amenities whose delivered AREA or LENGTH is missing or off by more than ``tolerance``."""
-    cur = bronze_current(spark, data_dir).where(F.col("GEOMWKT").isNotNull())
+    cur = bronze_current(spark, data_dir, ["GEOMWKT", "AREA", "LENGTH"]).where(F.col("GEOMWKT").isNotNull())
     g = cur.select("OBJECTID", "AREA", "LENGTH", G.prepare(G.geometry_from_wkt(F.col("GEOMWKT"))).alias("p"))
     m = g.select(
         F.col("OBJECTID").alias("objectid"),
