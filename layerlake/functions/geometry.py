@@ -473,30 +473,54 @@ class ConformalConic:
 
     def forward(self, lon: Column, lat: Column) -> Column:
         """Longitude/latitude in degrees -> struct(x, y) on the grid."""
-        phi = F.radians(lat)
-        es = F.lit(self.e) * F.sin(phi)
-        t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - es) / (1 + es), F.lit(self.e / 2))
-        rho = F.lit(self.a * self.F) * F.pow(t, F.lit(self.n))
-        theta = F.lit(self.n) * (F.radians(lon) - F.lit(self.lon0))
-        return F.struct(
-            (F.lit(self.x0) + rho * F.sin(theta)).alias("x"),
-            (F.lit(self.y0 + self.rho0) - rho * F.cos(theta)).alias("y"),
-        )
+        return _let(F.struct(lon.alias("lon"), lat.alias("lat")), lambda v: self._forward(v["lon"], v["lat"]))
+
+    def _forward(self, lon: Column, lat: Column) -> Column:
+        def from_phi(phi):
+            es = F.lit(self.e) * F.sin(phi)
+            t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - es) / (1 + es), F.lit(self.e / 2))
+            return _let(
+                F.struct(
+                    (F.lit(self.a * self.F) * F.pow(t, F.lit(self.n))).alias("rho"),
+                    (F.lit(self.n) * (F.radians(lon) - F.lit(self.lon0))).alias("theta"),
+                ),
+                lambda v: F.struct(
+                    (F.lit(self.x0) + v["rho"] * F.sin(v["theta"])).alias("x"),
+                    (F.lit(self.y0 + self.rho0) - v["rho"] * F.cos(v["theta"])).alias("y"),
+                ),
+            )
+
+        return _let(F.radians(lat), from_phi)
 
     def inverse(self, x: Column, y: Column, iterations: int = 6) -> Column:
         """Grid x, y -> struct(longitude, latitude) in degrees (fixed-point iteration for latitude)."""
+        return _let(F.struct(x.alias("x"), y.alias("y")), lambda p: self._inverse(p["x"], p["y"], iterations))
+
+    def _inverse(self, x: Column, y: Column, iterations: int) -> Column:
+        sign = 1.0 if self.n > 0 else -1.0
         dx = x - F.lit(self.x0)
         dy = F.lit(self.rho0) - (y - F.lit(self.y0))
-        sign = 1.0 if self.n > 0 else -1.0
-        rho = F.lit(sign) * F.sqrt(dx * dx + dy * dy)
-        theta = F.atan2(F.lit(sign) * dx, F.lit(sign) * dy)
-        t = F.pow(rho / F.lit(self.a * self.F), F.lit(1.0 / self.n))
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t)
-        for _ in range(iterations):
-            es = F.lit(self.e) * F.sin(phi)
-            phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), F.lit(self.e / 2)))
-        lon = theta / F.lit(self.n) + F.lit(self.lon0)
-        return F.struct(F.degrees(lon).alias("longitude"), F.degrees(phi).alias("latitude"))
+        polar = F.struct(
+            (F.lit(sign) * F.hypot(dx, dy)).alias("rho"),
+            F.atan2(F.lit(sign) * dx, F.lit(sign) * dy).alias("theta"),
+        )
+
+        def solve(v):
+            lon = F.degrees(v["theta"] / F.lit(self.n) + F.lit(self.lon0))
+
+            def step(t, phi, k):
+                if k == 0:
+                    return F.struct(lon.alias("longitude"), F.degrees(phi).alias("latitude"))
+                es = F.lit(self.e) * F.sin(phi)
+                nxt = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), F.lit(self.e / 2)))
+                return _let(nxt, lambda p: step(t, p, k - 1))
+
+            def with_t(t):
+                return _let(F.lit(math.pi / 2) - 2 * F.atan(t), lambda phi: step(t, phi, iterations))
+
+            return _let(F.pow(v["rho"] / F.lit(self.a * self.F), F.lit(1.0 / self.n)), with_t)
+
+        return _let(polar, solve)
 
 
 def map_points(geom: Column, fn) -> Column:

@@ -86,14 +86,14 @@ def measure_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_geometry(spark: SparkSession, data_dir: str, projection: G.ConformalConic = PROJECTION) -> DataFrame:
     """Centroid of every current landed Feature, on the grid and in longitude/latitude."""
     g = raw_current_geometries(spark, data_dir).select("layer_name", "feature_id", G.centroid(G.prepare(F.col("geom"))).alias("c"))
-    ll = projection.inverse(F.col("c.x"), F.col("c.y"))
+    g = g.select("*", F.when(F.col("c").isNotNull(), projection.inverse(F.col("c.x"), F.col("c.y"))).alias("ll"))
     return g.select(
         "layer_name",
         "feature_id",
         F.col("c.x").alias("x"),
         F.col("c.y").alias("y"),
-        F.when(F.col("c").isNotNull(), ll["longitude"]).alias("longitude"),
-        F.when(F.col("c").isNotNull(), ll["latitude"]).alias("latitude"),
+        F.col("ll.longitude").alias("longitude"),
+        F.col("ll.latitude").alias("latitude"),
     )
 
 
