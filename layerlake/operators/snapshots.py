@@ -41,20 +41,30 @@ def latest_batch(df: DataFrame, ts: str = TS, literal: bool = False) -> DataFram
     return df.join(F.broadcast(newest), F.col(ts).eqNullSafe(F.col("__newest")), "left_semi")
 
 
-def latest_per_key(df: DataFrame, key: str = KEY, ts: str = TS, tiebreak: tuple[str, ...] = (FILE,)) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = KEY, ts: str = TS, tiebreak: tuple[str, ...] | None = None) -> DataFrame:
     """The newest row of each key: greatest ``ts``, then greatest ``tiebreak`` columns.
 
     Keys compare exactly as text; NULL keys form one group. The planner turns the
     rank-1 filter into a per-partition group limit before and after the shuffle.
     """
+    if tiebreak is None:
+        tiebreak = _tiebreak(df)
     order = [F.col(ts).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tiebreak]
     order.append(row_fingerprint(df).desc())
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
+TIEBREAK = (FILE, "GlobalID")
+
+
+def _tiebreak(df: DataFrame) -> tuple[str, ...]:
+    """Greatest file, then greatest GlobalID when present, so that every job picks the same row."""
+    return tuple(c for c in TIEBREAK if c in df.columns)
+
+
 def current_snapshot(df: DataFrame, key: str = KEY, ts: str = TS, literal: bool = False) -> DataFrame:
-    """Newest batch, one row per key (greatest ``INGEST_FILE``).
+    """Newest batch, one row per key (greatest ``INGEST_FILE``, then greatest ``GlobalID``).
 
     A key missing from the newest batch is deleted: the newest batch is the
     complete state of the layer.
@@ -87,7 +97,8 @@ def snapshot_index(df: DataFrame, ts: str = TS) -> DataFrame:
 def one_row_per_snapshot_key(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
     """Within each snapshot, one row per non-NULL key: the greatest ``INGEST_FILE``."""
     base = df.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    w = Window.partitionBy(ts, key).orderBy(F.col(FILE).desc_nulls_last(), row_fingerprint(base).desc())
+    order = [F.col(c).desc_nulls_last() for c in _tiebreak(base)] + [row_fingerprint(base).desc()]
+    w = Window.partitionBy(ts, key).orderBy(*order)
     return base.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
@@ -230,5 +241,6 @@ def duplicate_groups(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
 def extra_copies(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
     """All rows of a (snapshot, key) group but the kept one (greatest INGEST_FILE)."""
     base = df.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    w = Window.partitionBy(ts, key).orderBy(F.col(FILE).desc_nulls_last(), row_fingerprint(base).desc())
+    order = [F.col(c).desc_nulls_last() for c in _tiebreak(base)] + [row_fingerprint(base).desc()]
+    w = Window.partitionBy(ts, key).orderBy(*order)
     return base.withColumn("__rn", F.row_number().over(w)).where("__rn > 1").drop("__rn")

@@ -36,7 +36,7 @@ FROM assets WHERE GISOBJID IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
 GISOBJID_PRECISION_LOSS_SQL = """
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC, GlobalID DESC) AS rn
     FROM bronze_amenity WHERE INGEST_TS IS NOT DISTINCT FROM (SELECT max(INGEST_TS) FROM bronze_amenity)
   ) WHERE rn = 1
 )
@@ -53,7 +53,7 @@ REGISTER_LOCATION_DRIFT_SQL = (
     + """,
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC, GlobalID DESC) AS rn
     FROM bronze_amenity WHERE INGEST_TS IS NOT DISTINCT FROM (SELECT max(INGEST_TS) FROM bronze_amenity)
   ) WHERE rn = 1
 ),
@@ -70,6 +70,49 @@ SELECT CODE AS code, OBJECTID AS objectid, distance FROM pairs WHERE distance >
 )
 
 
+_CURRENT_FEATURES_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY OBJECTID ORDER BY INGEST_FILE DESC, GlobalID DESC) AS rn
+    FROM bronze_amenity WHERE INGEST_TS IS NOT DISTINCT FROM (SELECT max(INGEST_TS) FROM bronze_amenity)
+  ) WHERE rn = 1
+),
+keyed AS (
+  SELECT *, CASE WHEN regexp_matches(trim(GISOBJID), '^[+-]?[0-9]+$')
+                 THEN TRY_CAST(TRY_CAST(trim(GISOBJID) AS DECIMAL(38,0)) AS BIGINT) END AS gis_key
+  FROM cur
+),
+linkable AS (SELECT * FROM assets WHERE lower(GISLAYER) = 'playamenities')"""
+
+LAYER_ASSET_JOIN_SQL = (
+    "WITH"
+    + CURRENT_ASSETS_CTE
+    + ","
+    + _CURRENT_FEATURES_CTE
+    + """
+SELECT k.OBJECTID AS GIS_OBJECTID, k.GlobalID AS GIS_GLOBALID, k.GISOBJID AS GIS_GISOBJID, k.PARK_CODE AS GIS_PARK_CODE,
+       k.STATUS AS GIS_STATUS, a.CODE AS EAM_CODE, a.DESCRIPTION AS EAM_DESCRIPTION, a.STATUS AS EAM_STATUS,
+       a.ASSET_GROUP AS EAM_ASSET_GROUP, a.USER_NAME AS EAM_USER_NAME, a.ASSET_VALUE AS EAM_ASSET_VALUE,
+       a.SERVICE_AREA_2040 AS EAM_SERVICE_AREA_2040
+FROM keyed k LEFT JOIN linkable a ON a.GISOBJID = k.gis_key
+"""
+)
+
+REGISTER_UNMATCHED_SQL = (
+    "WITH"
+    + CURRENT_ASSETS_CTE
+    + ","
+    + _CURRENT_FEATURES_CTE
+    + """
+SELECT 'asset' AS side, a.CODE AS id, a.GISOBJID AS gisobjid FROM linkable a
+WHERE a.GISOBJID IS NULL OR NOT EXISTS (SELECT 1 FROM keyed k WHERE k.gis_key = a.GISOBJID)
+UNION ALL
+SELECT 'feature' AS side, k.OBJECTID AS id, k.gis_key AS gisobjid FROM keyed k
+WHERE k.gis_key IS NULL OR NOT EXISTS (SELECT 1 FROM linkable a WHERE a.GISOBJID = k.gis_key)
+"""
+)
+
+
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_register")
 

@@ -48,7 +48,7 @@ def _raw_features(spark, data_dir, layer=None) -> DataFrame:
 def bronze_current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     bronze = read_table(spark, data_dir, "bronze_amenity")
     if columns is not None:
-        bronze = bronze.select(*dict.fromkeys(list(columns) + ["OBJECTID", "INGEST_FILE", "INGEST_TS"]))
+        bronze = bronze.select(*dict.fromkeys(list(columns) + ["OBJECTID", "GlobalID", "INGEST_FILE", "INGEST_TS"]))
     return current_snapshot(bronze)
 
 
