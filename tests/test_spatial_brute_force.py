@@ -107,3 +107,45 @@ def test_measures_match_python(spark, sf001):
         assert got[k][1] == pytest.approx(length, rel=1e-9, abs=1e-6)
         checked += 1
     assert checked > 20
+
+
+def _point_segment(x, y, a, b):
+    (ax, ay), (bx, by) = a, b
+    vx, vy = bx - ax, by - ay
+    l2 = vx * vx + vy * vy
+    t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((x - ax) * vx + (y - ay) * vy) / l2))
+    return math.hypot(x - (ax + t * vx), y - (ay + t * vy))
+
+
+def test_nearest_park_points_match_exhaustive_search(spark, sf001):
+    parks = {}
+    for z in spark.read.parquet(f"{sf001}/zone_shapes.parquet").where("zone_set = 'GEOM_PARK_CODE' AND geometry_wkt IS NOT NULL").collect():
+        parks.setdefault(z.zone_code, set()).add(z.geometry_wkt)
+    got = {(r.layer_name, r.feature_id): (r.park_code, r.distance) for r in spatial.nearest_park(spark, sf001).collect()}
+    checked = 0
+    for (layer, fid), f in _current_raw(spark, sf001).items():
+        g = f.get("geometry")
+        if not g or g["type"] != "Point" or len(g["coordinates"]) < 2:
+            continue
+        x, y = g["coordinates"][:2]
+        best = {}
+        for code, shapes in parks.items():
+            for wkt in shapes:
+                rings = _rings(wkt)
+                d = 0.0 if _inside(x, y, rings) else min(_point_segment(x, y, a, b) for r in rings for a, b in zip(r, r[1:]))
+                best[code] = min(best.get(code, math.inf), d)
+        dmin = min(best.values())
+        code = min(c for c, d in best.items() if d == dmin)
+        assert got[(layer, fid)][0] == code
+        assert got[(layer, fid)][1] == pytest.approx(dmin, abs=1e-9)
+        checked += 1
+    assert checked > 20
+
+
+def test_crosswalk_shares_sum_to_one(spark, sf001):
+    rows = spatial.tract_crosswalk(spark, sf001).collect()
+    totals = {}
+    for r in rows:
+        totals[r.tract_2010] = totals.get(r.tract_2010, 0.0) + r.share_of_2010
+    assert len(totals) > 50
+    assert all(abs(v - 1.0) < 1e-9 for v in totals.values())
