@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from layerlake.operators import snapshots as S
 
+# Bronze rows in these tests are made up for the test.
 SCHEMA = "OBJECTID string, GlobalID string, STATUS string, CONDITION string, INGEST_FILE string, INGEST_TS string"
 
 
