@@ -30,8 +30,10 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-SAMPLED_DOCUMENTS = 20_000
+SAMPLED_DOCUMENTS = 50_000
 BUCKETS = 1 << 14
+#: A merge is one number: its rank, the place of its first byte and its length, from high to low bits.
+RANK_UNIT, START_UNIT = 1 << 40, 1 << 8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,7 +67,7 @@ def merge_bytes(words: Column, ranks: dict[bytes, int]) -> Column:
     where the tokens of the moment start; a merge takes place if it spans
     exactly two of them.
     """
-    longest = max(map(len, ranks))
+    longest = min(255, max(map(len, ranks)))
 
     def encode_all(table: Column) -> Column:
         def rank(part: Column) -> Column:
@@ -78,21 +80,19 @@ def merge_bytes(words: Column, ranks: dict[bytes, int]) -> Column:
                 lengths = F.sequence(F.lit(2), F.least(F.lit(longest), size - start + 1))
                 found = F.transform(
                     lengths,
-                    lambda n: F.struct(
-                        rank(F.substring(word, start, n)).alias("rank"), start.alias("start"), n.alias("n")
-                    ),
+                    lambda n: rank(F.substring(word, start, n)).cast("long") * RANK_UNIT + start.cast("long") * START_UNIT + n,
                 )
-                return F.filter(found, lambda merge: merge["rank"].isNotNull())
+                return F.filter(found, lambda merge: merge.isNotNull())
 
             def apply(marks: Column, merge: Column) -> Column:
-                start, n = merge["start"], merge["n"]
-                return _bind(
-                    F.substring(marks, start, n + 1),
-                    lambda span: F.when(
-                        span.startswith("1") & span.endswith("1") & (F.replace(span, F.lit("0")) == "111"),
-                        F.overlay(marks, F.rpad(F.lit("1"), n, F.lit("0")), start, n),
-                    ).otherwise(marks),
+                start = (F.shiftright(merge, 8).bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
+                n = merge.bitwiseAND(F.lit(0xFF)).cast("int")
+                spans_two = (
+                    (F.substring(marks, start, F.lit(1)) == "1")
+                    & (F.substring(marks, start + n, F.lit(1)) == "1")
+                    & (F.length(F.replace(F.substring(marks, start, n), F.lit("0"))) == 2)
                 )
+                return F.when(spans_two, F.overlay(marks, F.rpad(F.lit("1"), n, F.lit("0")), start, n)).otherwise(marks)
 
             def tokens(starts: Column) -> Column:
                 ends = F.slice(starts, F.lit(2), F.size(starts))
@@ -118,7 +118,7 @@ def _as_bytes(piece: str) -> str:
 
 
 def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> dict[str, list[int]]:
-    """Token ids of the pieces that occur in two or more of about 20,000 sampled documents."""
+    """Token ids of the pieces that occur in two or more of about 50,000 sampled documents."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sampled = docs.select(F.lit(0).alias("id"), text_col).sample(share, seed=0)
 
