@@ -18,6 +18,7 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
@@ -113,11 +114,15 @@ def merge_bytes(words: Column, ranks: dict[bytes, int]) -> Column:
     return _bind(_rank_table(ranks), encode_all)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 def _as_bytes(piece: str) -> str:
     return piece.encode().decode("latin-1")
 
 
-def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> dict[str, list[int]]:
+def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> dict[str, bytes]:
     """Token ids of the pieces that occur in two or more of about 50,000 sampled documents."""
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sampled = docs.select(F.lit(0).alias("id"), text_col).sample(share, seed=0)
@@ -131,11 +136,12 @@ def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
         counted.filter("count > 1")
         .groupBy(F.pmod(F.xxhash64("piece"), F.lit(1024)))
         .agg(F.collect_list("piece").alias("pieces"))
+        .repartition(256)  # the groups are small but slow to fold
         .select("pieces", merge_bytes(F.col("pieces"), ranks).alias("ids"))
     )
     return {
-        piece.encode("latin-1").decode(): ids
-        for row in folded.toLocalIterator()
+        piece.encode("latin-1").decode(): _packed(ids)
+        for row in folded.collect()
         for piece, ids in zip(row["pieces"], row["ids"])
     }
 
@@ -147,7 +153,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     tokens are never produced: their strings are ordinary text.
     """
     ranks = read_ranks(ranks_file)
-    known = {piece.decode(): [rank] for piece, rank in ranks.items() if _is_text(piece)}
+    known = {piece.decode(): _packed([rank]) for piece, rank in ranks.items() if _is_text(piece)}
     known |= frequent_pieces(docs, ranks, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -155,15 +161,14 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
         """Ids of the known pieces; -1, -2, ... stand for the text's other pieces."""
         known = shared.value
 
-        def run(text: str) -> tuple[list[int], list[str]]:
-            ids: list[int] = []
-            others: dict[str, list[int]] = {}
-            for piece in SPLIT.findall(text):
-                found = known.get(piece) or others.get(piece)
-                if found is None:
-                    found = others[piece] = [-1 - len(others)]
-                ids += found
-            return ids, [_as_bytes(piece) for piece in others]
+        def run(text: str) -> tuple[np.ndarray, list[str]]:
+            pieces = SPLIT.findall(text)
+            found = list(map(known.get, pieces))
+            others: dict[str, bytes] = {}
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = others.setdefault(pieces[i], _packed([-1 - len(others)]))
+            return np.frombuffer(b"".join(found), np.int32), [_as_bytes(piece) for piece in others]
 
         return run
 
@@ -180,20 +185,23 @@ def _is_text(piece: bytes) -> bool:
         return False
 
 
+def _filled(ids: np.ndarray, merged: list[list[int]]) -> np.ndarray:
+    places = np.flatnonzero(ids < 0)
+    sizes = np.ones(len(ids), np.int64)
+    sizes[places] = [len(merged[-1 - i]) for i in ids[places]]
+    full, starts = np.repeat(ids, sizes), np.cumsum(sizes) - sizes
+    for start, i in zip(starts[places], ids[places]):
+        full[start : start + len(merged[-1 - i])] = merged[-1 - i]
+    return full
+
+
 def _fill_in(batches):
     """Put the merged ids in the places that were kept for them."""
     for batch in batches:
-        rows = []
-        for ids, merged in zip(batch["ids"].to_pylist(), batch["merged"].to_pylist()):
-            if merged:
-                full: list[int] = []
-                for i in ids:
-                    if i < 0:
-                        full += merged[-1 - i]
-                    else:
-                        full.append(i)
-                ids = full
-            rows.append(ids)
+        rows = [
+            _filled(ids.values.to_numpy(), merged) if merged else ids.values
+            for ids, merged in zip(batch["ids"], batch["merged"].to_pylist())
+        ]
         ids = pa.array(rows, pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[batch.schema.names[0], "ids"])
 
@@ -215,7 +223,7 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFra
     @F.pandas_udf("binary")
     def join_pieces(ids):
         pieces = _pieces_by_rank(table.value)
-        return ids.map(lambda row: b"".join([pieces[i] for i in row]) if row is not None else b"")
+        return ids.map(lambda row: b"".join(map(pieces.__getitem__, row.tolist())) if row is not None else b"")
 
     return encoded.withColumn("decoded", join_pieces(ids_col))
 
