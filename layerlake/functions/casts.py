@@ -1,7 +1,7 @@
 """Silver casts from bronze text, one Column function per source field type.
 
-All functions take a text Column and return a typed Column; NULL gives NULL and
-empty text gives NULL. With ``on_error="raise"`` a value that cannot be read
+All functions take a text Column and return a typed Column; NULL gives NULL.
+Empty text gives NULL for numbers and dates and stays text for the others. With ``on_error="raise"`` a value that cannot be read
 fails the query (independently of the session's ANSI setting); with
 ``on_error="null"`` it becomes NULL.
 """
@@ -40,24 +40,29 @@ def _guard(result: Column, source: Column, what: str, on_error: str) -> Column:
     ).otherwise(result)
 
 
+def number_text(c: Column) -> Column:
+    """Trimmed text that spells a decimal number; anything else, such as ``5d`` or ``0x1p3``, is NULL."""
+    t = F.trim(c)
+    return F.when(t.rlike(NUMBER_RE), t)
+
+
 def cast_text(c: Column, length: int | None) -> Column:
     """Text cut to ``length`` characters when the length is below the text cap."""
-    t = F.when(c == "", F.lit(None)).otherwise(c)
     if length is not None and length < TEXT_CAP:
-        return F.substring(t, 1, int(length))
-    return t
+        return F.substring(c, 1, int(length))
+    return c
 
 
 def cast_int(c: Column, on_error: str = "raise") -> Column:
     """Text -> double -> int, truncating toward zero ('3.9' -> 3, '-3.9' -> -3)."""
     t = blank_to_null(c)
-    return _guard(t.try_cast("double").try_cast("int"), t, "int", on_error)
+    return _guard(number_text(t).try_cast("double").try_cast("int"), t, "int", on_error)
 
 
 def cast_bigint(c: Column, exact: bool = False, on_error: str = "raise") -> Column:
     """Text -> double -> bigint; inexact above 2^53 unless ``exact``."""
     t = blank_to_null(c)
-    via = t.try_cast("decimal(38,18)") if exact else t.try_cast("double")
+    via = number_text(t).try_cast("decimal(38,18)" if exact else "double")
     return _guard(via.try_cast("bigint"), t, "bigint", on_error)
 
 
@@ -70,14 +75,13 @@ def cast_oid(c: Column, on_error: str = "raise") -> Column:
 
 def cast_guid(c: Column) -> Column:
     """Space-padded or cut to exactly 36 characters."""
-    t = F.when(c == "", F.lit(None)).otherwise(c)
-    return F.rpad(t, GUID_WIDTH, " ")
+    return F.rpad(c, GUID_WIDTH, " ")
 
 
 def epoch_ms_to_utc(c: Column, on_error: str = "raise") -> Column:
     """Epoch-millisecond text -> UTC wall clock (TIMESTAMP_NTZ), whole seconds toward zero."""
     t = blank_to_null(c)
-    secs = (t.try_cast("double") / F.lit(1000.0)).try_cast("bigint")
+    secs = (number_text(t).try_cast("double") / F.lit(1000.0)).try_cast("bigint")
     secs = _guard(secs, t, "epoch milliseconds", on_error)
     return F.timestamp_add("SECOND", secs, ntz_epoch())
 
@@ -115,8 +119,7 @@ def cast_single(c: Column, on_error: str = "raise") -> Column:
 
 def cast_blob(c: Column, width: int | None = 30) -> Column:
     """Text -> UTF-8 bytes, zero-padded or cut to ``width`` (all bytes when None)."""
-    t = F.when(c == "", F.lit(None)).otherwise(c)
-    b = t.cast("binary")
+    b = c.cast("binary")
     if width is None:
         return b
     return F.call_function("rpad", b, F.lit(int(width)), F.lit(bytearray(1)))

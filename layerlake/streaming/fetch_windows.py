@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .raw_to_bronze import RAW_COLUMNS, instant, read_raw_stream, wall_clock
+from .raw_to_bronze import instant, read_raw_stream, row_digest, wall_clock
 
 
-def window_state(raw_stream: DataFrame, lateness: str = "10 days") -> DataFrame:
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS])), 256)
+def window_state(raw_stream: DataFrame) -> DataFrame:
+    """Digests of the rows of each feature and hour; without a watermark, pages of any age count."""
     rows = raw_stream.select(
         "layer_name",
         instant("fetched_at").alias("fetched"),
         F.get_json_object("feature", "$.id").cast("bigint").alias("feature_id"),
-        digest.alias("digest"),
-    ).withWatermark("fetched", lateness)
+        row_digest().alias("digest"),
+    )
     return rows.groupBy("layer_name", F.window("fetched", "1 hour").alias("w"), "feature_id").agg(
         F.collect_set("digest").alias("digests")
     )
@@ -38,10 +38,9 @@ def start_fetch_windows(
     source_path: str,
     log_path: str,
     checkpoint_path: str,
-    lateness: str = "10 days",
     max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    updates = window_state(read_raw_stream(spark, source_path, max_files_per_trigger), lateness)
+    updates = window_state(read_raw_stream(spark, source_path, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (

@@ -44,13 +44,21 @@ def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def bronze_rows(raw_stream: DataFrame, spec: LayerSpec, lateness: str = "1 day") -> DataFrame:
-    """Bronze rows of one layer from a raw stream (exact repeats once)."""
+def row_digest() -> F.Column:
+    """SHA-256 of a raw row; equal rows, and only they, share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS])), 256)
+
+
+def bronze_rows(raw_stream: DataFrame, spec: LayerSpec) -> DataFrame:
+    """Bronze rows of one layer from a raw stream (exact repeats once).
+
+    A page may land at any age, so no watermark bounds the state: it keeps one
+    digest for every row of the layer.
+    """
     rows = (
         raw_stream.where(F.col("layer_name") == spec.name)
-        .withColumn("__landed", instant("landed_at"))
-        .withWatermark("__landed", lateness)
-        .dropDuplicates(RAW_COLUMNS + ["__landed"])
+        .withColumn("__digest", row_digest())
+        .dropDuplicates(["__digest"])
     )
     props = W.with_properties(W.parse_features(rows))
     return props.select(

@@ -94,3 +94,25 @@ def test_service_url(spark):
     assert rows[0].s.base_url == "https://gis.example.test"
     assert rows[0].s.service_path == "arcgis/rest/services/A/FeatureServer/0"
     assert rows[1].s.base_url == "https://legacy.example.test" and rows[1].s.service_path is None
+
+
+@pytest.mark.parametrize("cast", [C.cast_int, C.cast_bigint, C.cast_epoch_ms, C.cast_double])
+def test_only_decimal_spellings_are_numbers(spark, cast):
+    for value in ("5d", "0x1p3", "NaN", "Infinity"):
+        with pytest.raises(Exception):
+            one(spark, cast, value)
+        assert one(spark, lambda c: cast(c, on_error="null"), value) is None
+
+
+def test_empty_text_is_null_for_numbers_only(spark):
+    assert one(spark, C.cast_int, "") is None and one(spark, C.cast_epoch_ms, "") is None
+    assert one(spark, lambda c: C.cast_text(c, 10), "") == ""
+    assert one(spark, C.cast_guid, "") == " " * 36
+    assert bytes(one(spark, C.cast_blob, "")) == bytes(30)
+
+
+def test_offsets_tell_the_repeated_hour_apart(spark):
+    half_past_one = dt.datetime(2023, 11, 5, 1, 30)
+    for value, offset in (("1699162200000", -240), ("1699165800000", -300)):
+        assert one(spark, C.cast_epoch_ms, value) == half_past_one
+        assert one(spark, C.utc_offset_minutes, value) == offset

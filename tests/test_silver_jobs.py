@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from layerlake.operators.register import upsert_current
 from layerlake.plans import raw, silver
 from layerlake.plans.tables import AMENITY_LAYER, read_table, table_path
-from layerlake.sources.bronze import scan_bronze
+from layerlake.sources.bronze import register_bronze, scan_bronze
 from layerlake.sources.registry import load_layer_spec
 
 
@@ -59,3 +59,38 @@ def test_landing_a_fetch_twice_replaces_it(spark, sf01):
     out = scan_bronze(spark, path, spec, partitioned=True)
     assert out.count() == n
     assert all(t.simpleString() == "string" for t in (f.dataType for f in spark.read.parquet(path).schema.fields))
+
+
+def test_late_pages_join_their_fetch(spark, sf01):
+    spec = load_layer_spec(read_table(spark, sf01, "layer_registry"), "InspectionVisits")
+    root = tempfile.mkdtemp(prefix="late-")
+    landed = raw._raw(spark, sf01)
+    late = F.col("source_file").endswith("0001.geojson") | (F.crc32("source_file") % 2 == 0)
+    path = raw.land_layer(spark, landed.where(~late), spec, root)
+    for _ in range(2):
+        raw.land_layer(spark, landed.where(late), spec, root)
+    whole = rows(scan_bronze(spark, path, spec, partitioned=True))
+    assert whole == rows(scan_bronze(spark, raw.land_layer(spark, landed, spec, tempfile.mkdtemp()), spec, partitioned=True))
+
+
+def test_bronze_table_covers_nested_folders(spark, sf001):
+    spec = silver.amenity_spec(spark, sf001)
+    bronze = silver.amenity_bronze(spark, sf001).limit(5).coalesce(1)
+    root = tempfile.mkdtemp(prefix="nested-")
+    for folder in ("2024/01", "2024/02/late"):
+        bronze.write.parquet(f"{root}/{folder}")
+    assert spark.table(register_bronze(spark, root, spec)).count() == 10
+
+
+def test_merge_counts(spark, sf01):
+    spec = silver.amenity_spec(spark, sf01)
+    bronze = silver.amenity_bronze(spark, sf01).where("INGEST_TS IS NOT NULL")
+    newest, before = (r[0] for r in bronze.select("INGEST_TS").distinct().orderBy(F.desc("INGEST_TS")).limit(2).collect())
+    keys = {ts: {r[0] for r in bronze.where(F.col("INGEST_TS") == ts).select("OBJECTID").collect()} for ts in (newest, before)}
+    got = {r["action"]: r["rows"] for r in silver.silver_merge_upsert(spark, sf01).collect()}
+    # every snapshot has files of its own, so each kept row changes
+    assert got == {
+        "inserted": len(keys[newest] - keys[before]),
+        "updated": len(keys[newest] & keys[before]),
+        "deleted": len(keys[before] - keys[newest]),
+    }
