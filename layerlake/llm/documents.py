@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
@@ -24,6 +24,17 @@ def share_package(context: SparkContext) -> None:
     context.addPyFile(shutil.make_archive(target, "zip", root, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 500 at a time, unless the session has a batch size of its own.
+
+    Spark's default of 10,000 rows suits narrow rows; as many texts with all that
+    is made from them can take gigabytes.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "500")
+
+
 def map_texts(
     docs: DataFrame,
     start: Callable[[], Callable[[str], tuple]],
@@ -39,6 +50,7 @@ def map_texts(
     the named columns are read, so other columns of ``docs`` may have any name.
     """
     share_package(docs.sparkSession.sparkContext)
+    use_small_batches(docs.sparkSession)
     carried = [id_col, *keep]
     schema = pa.schema(
         [pa.field(c, to_arrow_type(docs.schema[c].dataType)) for c in carried]
