@@ -59,13 +59,9 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def dictionary(docs: DataFrame, text_col: str = "text", rows: int = 5000) -> list[str]:
-    """The most frequent lower-case words of three to nine letters in the first ``rows`` short texts.
-
-    The sample is bounded; it serves as a word list, not as a statistic.
-    """
-    texts = docs.select(F.substring(text_col, 1, 1 << 16).alias("text")).limit(rows)
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+def dictionary(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """The most frequent lower-case words of three to nine letters in all texts."""
+    words = docs.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word"))
     counted = words.filter(F.length("word").between(3, 9)).groupBy("word").count()
     return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
 
