@@ -47,6 +47,8 @@ WKT_TAGS = {
 WKB_CODES = {POINT: 1, LINESTRING: 2, POLYGON: 3, MULTIPOINT: 4, MULTILINESTRING: 5, MULTIPOLYGON: 6}
 
 OVERLAP_TOLERANCE = 1e-9
+# A few units in the last place of a double: a point computed on a slanted line is this close to it.
+ROUNDING = 1e-15
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _TUPLE = rf"({_NUM})\s+({_NUM})(?:\s+{_NUM})*"
@@ -115,9 +117,11 @@ def geometry_from_geojson(gtype: Column, coordinates: Column) -> Column:
     )
 
 
-def coordinates_value(gtype: Column, coordinates: Column) -> Column:
-    """Coordinates compared by value (number spelling does not matter)."""
-    return geometry_from_geojson(gtype, coordinates)["parts"]
+def coordinates_value(coordinates: Column) -> Column:
+    """GeoJSON coordinates in a form that compares by value: their nesting and all their numbers."""
+    nesting = F.regexp_replace(F.regexp_replace(coordinates, _NUM, "0"), r"\s", "")
+    numbers = F.transform(F.regexp_extract_all(coordinates, F.lit(_NUM), F.lit(0)), lambda n: n.try_cast("double"))
+    return F.struct(nesting.alias("nesting"), numbers.alias("numbers"))
 
 
 def geometry_from_wkt(wkt: Column) -> Column:
@@ -542,12 +546,14 @@ def _orient(ax, ay, bx, by, cx, cy):
 
 
 def _on_segment(px: Column, py: Column, e: Column) -> Column:
+    """Whether a point lies on a segment, up to the rounding of its coordinates."""
+    rounding = (F.abs(px) + F.abs(py)) * (F.abs(e["bx"] - e["ax"]) + F.abs(e["by"] - e["ay"])) * ROUNDING
     return (
-        (_orient(e["ax"], e["ay"], e["bx"], e["by"], px, py) == 0)
-        & (px >= F.least(e["ax"], e["bx"]))
+        (px >= F.least(e["ax"], e["bx"]))
         & (px <= F.greatest(e["ax"], e["bx"]))
         & (py >= F.least(e["ay"], e["by"]))
         & (py <= F.greatest(e["ay"], e["by"]))
+        & (F.abs(_orient(e["ax"], e["ay"], e["bx"], e["by"], px, py)) <= rounding)
     )
 
 
@@ -626,9 +632,15 @@ def overlap_area(f: Column, z: Column) -> Column:
     # Edges shared by both polygons leave a rounding residue of order 1e-16 of
     # the coordinate products; anything below 1e-9 of the smaller area is zero.
     tol = F.lit(OVERLAP_TOLERANCE) * F.least(F.abs(f["area"]), F.abs(z["area"]))
-    return F.when((f["dim"] == 2) & (z["dim"] == 2), _let(total, lambda t: F.when(t > tol, t).otherwise(F.lit(0.0)))).otherwise(
-        F.lit(0.0)
-    )
+    return F.when(
+        (f["dim"] == 2) & (z["dim"] == 2),
+        _let(total, lambda t: F.when(t > tol, _whole_if_equal(t, F.abs(f["area"]))).otherwise(F.lit(0.0))),
+    ).otherwise(F.lit(0.0))
+
+
+def _whole_if_equal(part: Column, whole: Column) -> Column:
+    """``whole`` where ``part`` differs from it by rounding only, so that zones around a feature tie exactly."""
+    return F.when(F.abs(part - whole) <= F.lit(OVERLAP_TOLERANCE) * whole, whole).otherwise(part)
 
 
 def _segment_inside_length(a: Column, zedges: Column) -> Column:
@@ -672,9 +684,9 @@ def _segment_inside_length(a: Column, zedges: Column) -> Column:
 
 def length_inside(f: Column, z: Column) -> Column:
     """Length of a prepared line lying inside a prepared polygon (boundary included)."""
-    return F.when(
-        f["dim"] == 1, _sum(F.transform(f["edges"], lambda a: _segment_inside_length(a, z["edges"])))
-    ).otherwise(F.lit(0.0))
+    inside = _sum(F.transform(f["edges"], lambda a: _segment_inside_length(a, z["edges"])))
+    whole = _sum(F.transform(f["edges"], lambda a: F.hypot(a["bx"] - a["ax"], a["by"] - a["ay"])))
+    return F.when(f["dim"] == 1, _let(inside, lambda part: _whole_if_equal(part, whole))).otherwise(F.lit(0.0))
 
 
 def _point_segment_distance(px: Column, py: Column, e: Column) -> Column:

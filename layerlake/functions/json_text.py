@@ -98,7 +98,7 @@ def typed_members(obj: Column) -> Column:
 
 
 def canonical_value(text: Column, kind: Column) -> Column:
-    """A comparable form of a JSON value: kind plus value, numbers by value not spelling."""
+    """A comparable form of a JSON value: kind plus value, numbers by value not spelling, keys in order."""
     is_int = text.rlike(JSON_INTEGER_RE)
     d = text.try_cast("double")
     num = (
@@ -106,4 +106,5 @@ def canonical_value(text: Column, kind: Column) -> Column:
         .when((d == F.floor(d)) & (F.abs(d) < F.lit(1e15)), d.cast("decimal(38,0)").cast("string"))
         .otherwise(d.cast("string"))
     )
-    return F.concat(kind, F.lit(":"), F.when(kind == "number", num).otherwise(F.coalesce(text, F.lit(""))))
+    nested = F.to_json(F.try_parse_json(F.when(kind.isin("object", "array"), text)))
+    return F.concat(kind, F.lit(":"), F.when(kind == "number", num).otherwise(F.coalesce(nested, text, F.lit(""))))

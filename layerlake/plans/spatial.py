@@ -278,24 +278,30 @@ def measure_audit(spark: SparkSession, data_dir: str, tolerance: float = 1.0) ->
 # boundary sets against each other
 
 
-def _zone_pairs(zones: DataFrame) -> DataFrame:
-    """Pairs of zone rows of the same set whose boxes meet (each unordered pair once)."""
-    left = zones.select(F.struct("zuid", "zone_set", "zone_code").alias("fid"), F.col("zg").alias("g"))
-    pairs = SP.candidate_pairs(left, zones)
-    return pairs.where((F.col("fid.zone_set") == F.col("zone_set")) & (F.col("fid.zuid") < F.col("zuid")))
+def shape_overlaps(zones: DataFrame) -> DataFrame:
+    """Zones of one set that overlap, and codes that have several different shapes.
 
-
-def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of different zones in one set whose interiors overlap, with the overlap area."""
-    pairs = _zone_pairs(_zones(spark, data_dir)).withColumn("overlap", G.overlap_area(F.col("g"), F.col("zg")))
+    A shape that a code holds under several names counts once. Shapes of
+    different codes are paired where their boxes meet; those of one code are
+    paired wherever they lie, so that shapes apart are reported with area 0.
+    """
+    shapes = zones.withColumn("zuid", F.xxhash64("zone_set", "zone_code", "zg.edges")).dropDuplicates(["zuid"])
+    left = shapes.select(F.struct("zuid", "zone_set", "zone_code").alias("fid"), F.col("zg").alias("g"))
     a, b = F.col("fid.zone_code"), F.col("zone_code")
-    same = a == b
-    kept = pairs.where(same | (F.col("overlap") > 0))
-    return kept.groupBy(
+    same_set = (F.col("fid.zone_set") == F.col("zone_set")) & (F.col("fid.zuid") < F.col("zuid"))
+    others = SP.candidate_pairs(left, shapes).where(same_set & (a != b))
+    own = left.join(shapes, same_set & (a == b)).select(*others.columns)
+    measured = others.unionByName(own).withColumn("overlap", G.overlap_area(F.col("g"), F.col("zg")))
+    return measured.where((a == b) | (F.col("overlap") > 0)).groupBy(
         F.col("zone_set"), F.least(a, b).alias("code_a"), F.greatest(a, b).alias("code_b")
     ).agg(F.sum("overlap").alias("overlap_area"))
 
 
+def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different zones in one set whose interiors overlap, with the overlap area."""
+    return shape_overlaps(_zones(spark, data_dir))
+
+
 def tract_crosswalk(spark: SparkSession, data_dir: str, old: str = "CENSUSTRACT2010", new: str = "CENSUSTRACT2020") -> DataFrame:
     """Shared area of every overlapping pair of old and new census tracts, and its share of the old tract."""
     olds = _zones(spark, data_dir, [old])
