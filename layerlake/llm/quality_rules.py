@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs keep a stated share of good documents.
 
 Every document gets a few measures of junk. A rule rejects a document whose
-measure exceeds a cutoff. Cutoffs are not chosen by hand: for each stratum of
-the corpus (its languages), documents that reviewers called good show how often
-a cutoff would reject good text, and the exact (Clopper-Pearson) upper bound on
-that rate must stay below the allowed risk. Candidate cutoffs are tried from the
-loosest to the strictest and the first that fails ends the search, which needs
-no correction for the number of candidates; the confidence is divided by the
-number of rules and strata (Bonferroni), and the risk by the number of rules.
+measure exceeds a cutoff. How strict the cutoffs are is not chosen by hand: for
+each stratum of the corpus (its languages), documents that reviewers called good
+show how often the rules together would reject good text, and the exact
+(Clopper-Pearson) upper bound on that rate must stay below the allowed risk.
+One fixed path tightens the cutoffs of all rules together. It is tried from its
+loosest step to its strictest and the first step that fails ends the search,
+which needs no correction for the number of steps or rules; only the error is
+divided by the number of strata (Bonferroni). With four strata, 436 good
+documents in a stratum are enough to prove a step that rejects none of them.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm.documents import held_out, map_texts
@@ -36,7 +38,21 @@ RULES = {
     "upper_share": "n_upper / greatest(word_chars, 1)",
     "mark_share": "n_marks / greatest(word_chars, 1)",
 }
-CUTOFFS = [round(0.9 * 0.85**i, 4) for i in range(32)]
+LOOSEST = 0.9
+#: Where the path ends: shares that some ordinary texts exceed.
+STRICTEST = {
+    "symbol_share": 0.01,
+    "duplicate_line_share": 0.2,
+    "repeat_share": 0.1,
+    "upper_share": 0.1,
+    "mark_share": 0.02,
+}
+STEPS = 32
+#: The cutoffs of all rules, step by step from the loosest to the strictest.
+CUTOFFS = [
+    {name: round(LOOSEST * (end / LOOSEST) ** (i / (STEPS - 1)), 4) for name, end in STRICTEST.items()}
+    for i in range(STEPS)
+]
 
 
 def repeated_words(words: list) -> int:
@@ -100,38 +116,34 @@ def rejection_bound(rejected: int, total: int, error: float) -> float:
     return high
 
 
-def choose_cutoff(rejected: list[int], total: int, risk: float, error: float) -> float | None:
-    """The strictest cutoff reached before the bound exceeds the risk; None if even the loosest does.
+def choose_cutoff(rejected: list[int], total: int, risk: float, error: float) -> dict | None:
+    """The strictest of CUTOFFS reached before the bound exceeds the risk; None if even the loosest does.
 
-    ``rejected`` counts the good documents above each of CUTOFFS.
+    ``rejected`` counts the good documents that each of CUTOFFS rejects.
     """
     chosen = None
-    for cutoff, count in zip(CUTOFFS, rejected):
+    for cutoffs, count in zip(CUTOFFS, rejected):
         if count > risk * total or rejection_bound(count, total, error) > risk:
             break
-        chosen = cutoff
+        chosen = cutoffs
     return chosen
 
 
+def exceeds(cutoffs: dict) -> Column:
+    """Whether any measure exceeds its cutoff."""
+    return F.expr(" OR ".join(f"{RULES[name]} > {cutoff}D" for name, cutoff in cutoffs.items()))
+
+
 def fit_cutoffs(good: DataFrame, stratum: str, risk: float = RISK, error: float = ERROR) -> dict:
-    """{stratum: {rule: cutoff or None}} from the measures of good documents.
+    """{stratum: {rule: cutoff}, or None without a proven step} from the measures of good documents.
 
-    Only counts leave the executors: strata x rules x 32 candidates.
+    Only counts leave the executors: strata x 32 steps.
     """
-    counts = [
-        F.sum((F.expr(rule) > cutoff).cast("long")).alias(f"{name}_{i}")
-        for name, rule in RULES.items()
-        for i, cutoff in enumerate(CUTOFFS)
-    ]
+    counts = [F.count_if(exceeds(cutoffs)).alias(f"step_{i}") for i, cutoffs in enumerate(CUTOFFS)]
     seen = good.groupBy(stratum).agg(F.count("*").alias("total"), *counts).collect()
-    each = error / max(1, len(RULES) * len(seen))
+    each = error / max(1, len(seen))
     return {
-        row[stratum]: {
-            name: choose_cutoff(
-                [row[f"{name}_{i}"] for i in range(len(CUTOFFS))], row["total"], risk / len(RULES), each
-            )
-            for name in RULES
-        }
+        row[stratum]: choose_cutoff([row[f"step_{i}"] for i in range(STEPS)], row["total"], risk, each)
         for row in seen
     }
 
@@ -139,13 +151,12 @@ def fit_cutoffs(good: DataFrame, stratum: str, risk: float = RISK, error: float
 def apply_cutoffs(measured: DataFrame, stratum: str, cutoffs: dict) -> DataFrame:
     """``measured`` with ``passes``: no measure exceeds its stratum's cutoff.
 
-    A stratum without a proven cutoff rejects nothing.
+    A stratum without proven cutoffs rejects nothing.
     """
     broken = F.lit(False)
-    for value, rules in cutoffs.items():
-        for name, cutoff in rules.items():
-            if cutoff is not None:
-                broken |= F.col(stratum).eqNullSafe(F.lit(value)) & (F.expr(RULES[name]) > cutoff)
+    for value, proven in cutoffs.items():
+        if proven:
+            broken |= F.col(stratum).eqNullSafe(F.lit(value)) & exceeds(proven)
     return measured.withColumn("passes", ~broken)
 
 

@@ -97,6 +97,19 @@ def test_rule_measures_and_bound():
     assert quality_rules.choose_cutoff([0] * 32, 10, 0.01, 0.05) is None
 
 
+def test_rules_decide_with_a_few_hundred_good_documents(spark):
+    # made-up texts: 440 good ones in each of four languages, none in the fifth
+    good = [(i, " ".join(f"w{i}x{j}" for j in range(20)), "abcd"[i % 4]) for i in range(4 * 440)]
+    junk = {"symbols": "%$# && ** " * 9 + "word", "capitals": "SOME LOUD WORDS", "marks": "oh! no!! why?? so!!!", "lines": "a b\n" * 9}
+    tests = [(i, text, lang) for lang in "ae" for i, text in enumerate([*junk.values(), "a plain text", None])]
+    frame = lambda rows: quality_rules.measure_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), keep=("lang",)
+    )
+    cutoffs = quality_rules.fit_cutoffs(frame(good), "lang")
+    judged = quality_rules.apply_cutoffs(frame(tests), "lang", cutoffs).collect()
+    assert {(r.lang, r.doc_id) for r in judged if not r.passes} == {("a", i) for i in range(len(junk))}
+
+
 def test_classifiers_separate_held_out_texts(spark):
     rng = random.Random(4)
     usual = [a + b for a in ("ta", "ro", "mi", "ne") for b in ("lo", "sa", "ti", "ku", "pe")]
