@@ -3,8 +3,8 @@
 Every run of 16 or more letters, digits and key characters is a candidate. A
 random forest, trained from findings that reviewers labelled, then judges it by
 its length, by how often letters, digits and cases alternate, by how much of it
-consists of dictionary words, by the path of the document and by the words next
-to it. Everything runs as DataFrame operations and Spark ML inside the JVM.
+consists of dictionary words, by the path of the document and by the characters
+next to it. Everything runs as DataFrame operations and Spark ML inside the JVM.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from layerlake.session import checkpoint_dir
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 SPACES = r"[\x20\x09-\x0D]+"
 KEY_WORDS = r"(?i)(pass|pwd|secret|token|key|auth|cred|bearer)"
+#: The end of what stands before a run, from the last character that ends a setting or a parameter.
+NAME = r"[^,;&?{}]*$"
+ASSIGNED = r"[=:][=:>\s\"'`\\]*$"
+CONTEXT = 60
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture)"
 LETTER_CASES = ("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10)
 ALTERNATION = "a(?=[^a])|A(?=[^A])|0(?=[^0])|[^aA0](?=[aA0])"
@@ -27,14 +31,17 @@ DICTIONARY_WORDS = 300
 TREES = 20
 FEATURES = [
     "length", "digits", "capitals", "alternations", "word_cover", "distinct_characters",
-    "key_word_inside", "key_word_before", "assigned", "quoted", "slashes", "test_path",
+    "key_word_inside", "key_word_before", "assigned", "assigns", "quoted", "slashes", "test_path",
 ]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """(id, path, word_no, value, word, before, after): every candidate with its neighbours.
+    """(id, path, word_no, run_no, value, before, after): every candidate with its neighbours.
 
-    NULL, empty and short texts have none; repeated rows give repeated candidates.
+    A word without white space can hold several runs, numbered from 0. ``before``
+    and ``after`` are up to 60 characters on either side, from the next run or
+    the next words at most. NULL, empty and short texts have no candidates;
+    repeated rows give repeated candidates.
     """
     words = F.split(F.col(text_col), SPACES)
     spans = docs.filter(F.col(text_col).rlike(CANDIDATE)).select(
@@ -49,13 +56,35 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ),
         lambda hit: hit.isNotNull(),
     )
-    at = F.col("word_no")
-    return (
+    at, size = F.col("word_no"), F.lit(CONTEXT)
+    earlier = F.transform(
+        F.slice("words", F.greatest(at - 1, F.lit(1)), F.least(at, F.lit(2))), lambda word: F.right(word, size)
+    )
+    parts = (
         spans.select(id_col, "path", "words", F.inline(found))
-        .withColumn("value", F.regexp_extract("word", CANDIDATE, 0))
-        .withColumn("before", F.concat_ws(" ", F.slice("words", F.greatest(at - 1, F.lit(1)), F.least(at, F.lit(2)))))
-        .withColumn("after", F.coalesce(F.get("words", at + 1), F.lit("")))
-        .drop("words")
+        .withColumn("earlier", F.concat_ws(" ", earlier, F.lit("")))
+        .withColumn("later", F.concat(F.lit(" "), F.left(F.coalesce(F.get("words", at + 1), F.lit("")), size)))
+        .withColumn("runs", F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))
+        .withColumn("gaps", F.split("word", CANDIDATE, -1))
+        .drop("words", "word")
+    )
+    # each run takes its neighbours along, so that no row repeats the whole word
+    count = F.size("runs")
+    runs = F.arrays_zip(
+        F.col("runs").alias("value"),
+        F.slice("gaps", F.lit(1), count).alias("gap"),
+        F.slice(F.concat(F.array("earlier"), "runs"), F.lit(1), count).alias("previous"),
+        F.slice("gaps", F.lit(2), count).alias("next_gap"),
+        F.slice(F.concat("runs", F.array("later")), F.lit(2), count).alias("next"),
+    )
+    return parts.select(id_col, "path", "word_no", F.posexplode(runs).alias("run_no", "run")).select(
+        id_col,
+        "path",
+        "word_no",
+        "run_no",
+        "run.value",
+        F.right(F.concat("run.previous", "run.gap"), size).alias("before"),
+        F.left(F.concat("run.next_gap", "run.next"), size).alias("after"),
     )
 
 
@@ -69,6 +98,7 @@ def dictionary(docs: DataFrame, text_col: str = "text") -> list[str]:
 def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     """``found`` with the columns in FEATURES; ``words`` is the dictionary."""
     value, size = F.col("value"), F.length("value")
+    name = F.regexp_extract("before", NAME, 0)
     shape = F.translate(value, *LETTER_CASES)
 
     def share(count: Column) -> Column:
@@ -85,11 +115,12 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "alternations": share(F.regexp_count(shape, F.lit(ALTERNATION))),
         "word_cover": share(in_words),
         "distinct_characters": share(F.size(F.array_distinct(F.split(value, "")))),
-        "key_word_inside": F.regexp_replace("word", CANDIDATE, "").rlike(KEY_WORDS),
-        "key_word_before": F.col("before").rlike(KEY_WORDS),
-        "assigned": F.concat_ws(" ", "before", "word").rlike("[=:]"),
-        "quoted": F.col("word").rlike("[\"'`]"),
-        "slashes": F.regexp_count("word", F.lit("[/.@]")),
+        "key_word_inside": value.rlike(KEY_WORDS),
+        "key_word_before": name.rlike(KEY_WORDS),
+        "assigned": name.rlike(ASSIGNED),
+        "assigns": F.col("after").rlike("^[\"'`\\\\]*\\s*[=:][\\s\"'`\\\\]*\\w"),
+        "quoted": name.rlike("[\"'`]$"),
+        "slashes": F.regexp_count(F.concat(F.regexp_extract(name, r"\S*$", 0), value), F.lit("[/.@]")),
         "test_path": F.coalesce(F.col("path"), F.lit("")).rlike(TEST_PATHS),
     }
     return found.withColumns({name: column.cast("double") for name, column in made.items()})
@@ -102,7 +133,7 @@ def find_secrets(
     text_col: str = "text",
     path_col: str = "source",
 ) -> DataFrame:
-    """(id, word_no, value, score): the candidates that the forest takes for secrets.
+    """(id, word_no, run_no, value, score): the candidates that the forest takes for secrets.
 
     ``findings`` are candidates as ``candidates`` returns them, with ``label`` 1
     for a secret and 0 for a false alarm. If they hold one label only, or none,
@@ -115,7 +146,7 @@ def find_secrets(
     reviewed = reviewed.filter("label IS NOT NULL").checkpoint()
     found = vector.transform(with_features(candidates(docs, id_col, text_col, path_col), words))
     if reviewed.select("label").distinct().count() < 2:
-        return found.select(id_col, "word_no", "value", F.lit(1.0).alias("score"))
+        return found.select(id_col, "word_no", "run_no", "value", F.lit(1.0).alias("score"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=6, seed=7).fit(reviewed)
     judged = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return judged.filter("score >= 0.5").select(id_col, "word_no", "value", "score")
+    return judged.filter("score >= 0.5").select(id_col, "word_no", "run_no", "value", "score")

@@ -133,3 +133,22 @@ def test_secrets_are_told_from_long_words(spark):
     df = spark.createDataFrame([*docs, (-1, None, None)], "doc_id long, text string, source string")
     findings = secrets.candidates(df.filter("doc_id < 60")).selectExpr("*", "cast(doc_id % 2 as int) AS label")
     assert {r.doc_id for r in secrets.find_secrets(df, findings).collect()} == set(range(1, 80, 2))
+
+
+def test_every_run_of_a_word_is_judged(spark):
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32))  # made-up credentials
+    page = "/assets/pages/overview"
+    minified = lambda a, b: f'{{"page":"{page}","api_key":"{a}","n":1,"aws_secret_access_key":"{b}"}}'
+    keys = [(key(), key()) for _ in range(60)]
+    rows = [(i, minified(*pair), "a/b") for i, pair in enumerate(keys)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secrets.candidates(df)
+    first = found.filter("doc_id = 0").orderBy("run_no").collect()
+    assert [r.value for r in first] == [page, keys[0][0], "aws_secret_access_key", keys[0][1]]
+    assert [r.run_no for r in first] == [0, 1, 2, 3]
+    assert first[1].before == f'{page}","api_key":"' and first[3].before == 'aws_secret_access_key":"'
+    assert first[3].after == '"} '
+    findings = found.filter("doc_id < 40").selectExpr("*", "int(run_no IN (1, 3)) AS label")
+    got = {(r.doc_id, r.value) for r in secrets.find_secrets(df, findings).collect()}
+    assert got == {(i, value) for i, pair in enumerate(keys) for value in pair}
