@@ -180,6 +180,6 @@ def remove_repeated_lines(
 
 
 def document_line_dedup(spark, tables_dir: str) -> DataFrame:
-    """Every document that loses repeated lines, with the text that remains of it."""
+    """Every document with the text that remains of it and how many repeated lines it lost."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_lines(docs).filter("removed_lines > 0")
+    return remove_repeated_lines(docs)

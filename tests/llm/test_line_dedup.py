@@ -2,7 +2,7 @@
 
 import random
 
-from layerlake.llm.line_dedup import remove_repeated_lines
+from layerlake.llm.line_dedup import document_line_dedup, remove_repeated_lines
 
 
 def removed(df, min_words):
@@ -65,3 +65,11 @@ def test_odd_rows(spark):
     assert got == [(1, kept, 7), (1, kept, 7), (2, "", 9)]
     assert remove_repeated_lines(df, 10).count() == len(rows)
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_the_job_returns_documents_that_lose_nothing(spark, tmp_path):
+    passage = "\n".join(f"line {n} of a long passage" for n in range(12))
+    rows = [(1, passage), (2, f"{passage}\nown end"), (3, "a text of its own"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in document_line_dedup(spark, str(tmp_path)).collect()}
+    assert got == {1: (passage, 0), 2: ("own end", 12), 3: ("a text of its own", 0), 4: (None, 0)}
