@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from layerlake.operators.register import upsert_current
 from layerlake.plans import raw, silver
-from layerlake.plans.tables import AMENITY_LAYER, read_table, table_path
+from layerlake.plans.tables import AMENITY_LAYER, VISITS_LAYER, read_table, table_path
+from layerlake.session import LAKE_ROOT_CONF
 from layerlake.sources.bronze import register_bronze, scan_bronze
+from layerlake.sources.raw import read_raw
 from layerlake.sources.registry import load_layer_spec
 
 
@@ -27,6 +29,20 @@ def test_refresh_twice_same(spark, sf001):
     assert spark.table("B_GIS_PLAYAMENITIES").count() == read_table(spark, sf001, "bronze_amenity").count()
 
 
+def test_refresh_covers_every_landed_layer(spark, sf001):
+    spec = load_layer_spec(read_table(spark, sf001, "layer_registry"), VISITS_LAYER)
+    root = tempfile.mkdtemp(prefix="refresh-all-")
+    spark.conf.set(LAKE_ROOT_CONF, root)
+    try:
+        path = raw.land_layer(spark, read_raw(spark, table_path(sf001, "raw_features")), spec, root)
+        report = {r.layer_name: r.rows for r in silver.refresh_all_layers(spark, sf001).collect()}
+    finally:
+        spark.conf.unset(LAKE_ROOT_CONF)
+    expected = rows(silver.build_silver(scan_bronze(spark, path, spec, partitioned=True), spec))
+    assert set(report) == {AMENITY_LAYER, VISITS_LAYER} and report[VISITS_LAYER] == len(expected) > 0
+    assert rows(spark.table("S_GIS_INSPECTIONVISITS")) == expected
+
+
 def test_merge_equals_rebuild_and_rerun_is_noop(spark, sf01):
     spec = silver.amenity_spec(spark, sf01)
     bronze = silver.amenity_bronze(spark, sf01)
