@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
+from layerlake.session import checkpoint_dir
+
 
 @lru_cache(1)
 def share_package(context: SparkContext) -> None:
@@ -35,6 +38,23 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, "500")
 
 
+def new_table(spark: SparkSession, name: str) -> str:
+    """Path of a table that does not exist yet, in the folder that all executors share."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Like a checkpoint, this cuts the plan. The sizes that Spark then plans with
+    are those of the files; behind a checkpoint they are estimates, which multiply
+    with every join of a loop.
+    """
+    path = new_table(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def map_texts(
     docs: DataFrame,
     start: Callable[[], Callable[[str], tuple]],
