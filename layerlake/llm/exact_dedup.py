@@ -1,7 +1,9 @@
 """Exact duplicates by sorting whole texts.
 
 Spark samples splitters and range-partitions the normalised texts, and each task
-sorts its range, spilling to disk where needed. Equal texts are then neighbours:
+sorts its range, spilling to disk where needed. Splitters pass through the driver, so
+they are short: the beginning of a text, and its hash to tell texts apart that begin
+alike. Equal texts are then neighbours:
 a window compares each row's whole text with the one before it and opens a group
 where they differ. The row with the smallest id of each group stays.
 
@@ -20,6 +22,8 @@ from layerlake.session import checkpoint_dir
 
 #: A text is split once its copies fill this share of an average partition.
 CROWDED_SHARE = 0.25
+#: Characters of a text that a splitter may hold.
+HEAD = 64
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -54,13 +58,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     crowded = F.broadcast(crowded_texts(rows, parts).withColumn("crowded", F.lit(True)))
     own_part = F.when(F.col("crowded"), F.pmod(F.xxhash64("id"), F.lit(parts))).otherwise(-1)
 
-    copies = Window.partitionBy("text", "part").orderBy(F.col("id").asc_nulls_last())
+    sorted_by = ["head", "text_hash", "text", "part"]
+    copies = Window.partitionBy(*sorted_by).orderBy(F.col("id").asc_nulls_last())
     group = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     found = (
         rows.join(crowded, "text_hash", "left")
-        .select("id", "text", own_part.alias("part"))
-        .repartitionByRange("text", "part")
-        .sortWithinPartitions("text", "part", F.col("id").asc_nulls_last())
+        .select("id", "text", "text_hash", F.substring("text", 1, HEAD).alias("head"), own_part.alias("part"))
+        .repartitionByRange("head", "text_hash", "part")
+        .sortWithinPartitions(*sorted_by, F.col("id").asc_nulls_last())
         .select(
             "id",
             "part",
