@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import exact_bigint
 from .columns import prefix_columns
+from .nearest import nearest_points
 
 VERSION_IGNORED = ("LASTSAVED", "INPUT_FILE", "LAST_UPDATE_TS")
 
@@ -122,16 +123,33 @@ def duplicate_links(assets: DataFrame) -> DataFrame:
     )
 
 
+def unlinked(features: DataFrame, assets: DataFrame, layer: str) -> tuple[DataFrame, DataFrame]:
+    """The layer's assets that link to no feature, and the features that no asset links to."""
+    keyed, own = with_gis_key(features), layer_assets(assets, layer)
+    feature_keys = keyed.select(F.col("__gis_key").alias("GISOBJID")).dropna().distinct()
+    asset_keys = own.select(F.col("GISOBJID").alias("__gis_key")).dropna().distinct()
+    return own.join(feature_keys, "GISOBJID", "left_anti"), keyed.join(asset_keys, "__gis_key", "left_anti")
+
+
+def link_proposals(features: DataFrame, assets: DataFrame, layer: str) -> DataFrame:
+    """(code, objectid, distance): for each unlinked asset the nearest free feature of its category.
+
+    Categories compare without case and outer spaces. Both are NULL when the asset lacks
+    a coordinate or a category, or no free feature has that category.
+    """
+    open_assets, free = unlinked(features, assets, layer)
+    category = F.lower(F.trim("CATEGORY")).alias("grp")
+    points = free.select(F.col("OBJECTID").alias("point"), category, F.col("X").alias("x"), F.col("Y").alias("y"))
+    queries = open_assets.select(F.col("CODE").alias("query"), category, F.col("XLOCATION").alias("x"), F.col("YLOCATION").alias("y"))
+    found = nearest_points(queries, points)
+    return open_assets.join(found, F.col("CODE") == F.col("query"), "left").select(
+        F.col("CODE").alias("code"), F.col("point").alias("objectid"), "distance"
+    )
+
+
 def unmatched(features: DataFrame, assets: DataFrame, layer: str) -> DataFrame:
     """Assets of the layer that link to no current feature, and features no asset links to."""
-    f = with_gis_key(features).select(F.col("OBJECTID"), F.col("__gis_key"))
-    a = layer_assets(assets, layer).select("CODE", "GISOBJID")
-    linked_keys = a.where(F.col("GISOBJID").isNotNull()).select(F.col("GISOBJID").alias("__k")).distinct()
-    feature_keys = f.where(F.col("__gis_key").isNotNull()).select(F.col("__gis_key").alias("__k")).distinct()
-    lonely_assets = a.join(feature_keys, a["GISOBJID"] == feature_keys["__k"], "left_anti").select(
-        F.lit("asset").alias("side"), F.col("CODE").alias("id"), F.col("GISOBJID").alias("gisobjid")
-    )
-    lonely_features = f.join(linked_keys, f["__gis_key"] == linked_keys["__k"], "left_anti").select(
-        F.lit("feature").alias("side"), F.col("OBJECTID").alias("id"), F.col("__gis_key").alias("gisobjid")
+    lonely_assets, lonely_features = unlinked(features, assets, layer)
+    return lonely_assets.select(F.lit("asset").alias("side"), F.col("CODE").alias("id"), F.col("GISOBJID").alias("gisobjid")).unionByName(
+        lonely_features.select(F.lit("feature").alias("side"), F.col("OBJECTID").alias("id"), F.col("__gis_key").alias("gisobjid"))
     )
-    return lonely_assets.unionByName(lonely_features)

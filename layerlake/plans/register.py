@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.casts import exact_bigint
 from ..operators import register as R
+from ..operators.hierarchy import rollup
 from ..operators.snapshots import current_snapshot
 from ..session import fresh_folder
 from .tables import AMENITY_LAYER, read_table
@@ -214,4 +214,15 @@ def gisobjid_precision_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["exact_bigint"]
+def asset_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every current asset is worth with all its components, and where it stands in the hierarchy."""
+    assets = R.current_assets(_register(spark, data_dir).select("CODE", "PARENT", "ASSET_VALUE", "LAST_UPDATE_TS"))
+    totals = rollup(assets.select(F.col("CODE").alias("node"), F.col("PARENT").alias("parent"), F.col("ASSET_VALUE").alias("value")))
+    return totals.select(F.col("node").alias("code"), "components", F.col("total").alias("total_value"), "depth", "top")
+
+
+def register_link_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest free feature of the same category for every amenity asset without a feature."""
+    columns = ("OBJECTID", "GlobalID", "GISOBJID", "CATEGORY", "X", "Y", "INGEST_FILE", "INGEST_TS")
+    features = current_snapshot(read_table(spark, data_dir, "bronze_amenity").select(*columns))
+    return R.link_proposals(features, R.current_assets(_register(spark, data_dir)), AMENITY_LAYER)

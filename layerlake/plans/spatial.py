@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..operators import spatial as SP
+from ..operators.coverage import covered_areas
 from ..operators.snapshots import current_snapshot
 from ..sources import raw as W
 from ..spec import PARK_SET
 from .tables import read_table, table_path
 
 PROJECTION = G.ConformalConic()
+#: Smaller areas covered twice, in square metres, are rounding along shared borders.
+SMALLEST_OVERLAP = 0.01
 
 
 def _zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,3 +332,34 @@ def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodings, centroid, measures and all zone lookups of every current landed Feature."""
     g = raw_current_geometries(spark, data_dir).select(F.struct("layer_name", "feature_id").alias("fid"), "geom")
     return _unpack_raw(enrich_features(spark, data_dir, g))
+
+
+def set_coverage(zone_shapes: DataFrame, outline: DataFrame) -> DataFrame:
+    """(zone_set, county_share, covered_twice) of every boundary set.
+
+    The share of the outline's area that the zones cover, and the area in square metres
+    that lies in two zones or more. A set that tiles the county has 1 and 0. Rows that
+    repeat a zone's shape count once. A set without geometry has 0 and 0.
+    """
+    shape = G.prepare(G.geometry_from_wkt(F.col("geometry_wkt")))["edges"]
+    zones = zone_shapes.where("geometry_wkt IS NOT NULL").dropDuplicates(["zone_set", "zone_code", "geometry_wkt"])
+    frames = outline.where("geometry_wkt IS NOT NULL").dropDuplicates(["geometry_wkt"])
+    sets = zone_shapes.select("zone_set").distinct()
+    edges = zones.select(F.col("zone_set").alias("grp"), F.explode(shape).alias("e"), F.lit(False).alias("framing"))
+    frame_edges = frames.select(F.explode(shape).alias("e"), F.lit(True).alias("framing"))
+    # the outline belongs to each of the few sets
+    names = F.array(*[F.lit(r.zone_set) for r in sets.collect()]).cast("array<string>")
+    edges = edges.unionByName(frame_edges.select(F.explode(names).alias("grp"), "e", "framing"))
+    areas = covered_areas(edges.select("grp", "e.*", "framing"))
+    share = F.when(F.col("frame") > 0, F.round(F.least(F.col("framed") / F.col("frame"), F.lit(1.0)), 12))
+    twice = F.when(F.col("twice") >= SMALLEST_OVERLAP, F.col("twice"))
+    return sets.join(areas, F.col("zone_set") == F.col("grp"), "left").select(
+        "zone_set",
+        F.coalesce(share, F.lit(0.0)).alias("county_share"),
+        F.coalesce(twice, F.lit(0.0)).alias("covered_twice"),
+    )
+
+
+def zone_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the county each boundary set covers, and how much it covers more than once."""
+    return set_coverage(_zone_shapes(spark, data_dir), read_table(spark, data_dir, "county_outline"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +54,29 @@ def lake_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/lake"
 
 
+def tables_root(spark: SparkSession, data_dir: str) -> str:
+    """Root folder for what is landed from one tables folder; the same for every job and run."""
+    name = data_dir.rstrip("/")
+    return f"{lake_root(spark)}/landed/{os.path.basename(name)}-{zlib.crc32(name.encode()):08x}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the lake root for one run of a job."""
     return f"{lake_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Like a checkpoint, this cuts the plan. The sizes that Spark then plans with are
+    those of the files; behind a checkpoint they are estimates, which multiply with
+    every join of a loop.
+    """
+    path = fresh_folder(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Hint a broadcast only after counting the side.
 
@@ -88,15 +107,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def table_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-__all__ = [
-    "checkpoint_dir",
-    "lake_root",
-    "fresh_folder",
-    "broadcast_if_small",
-    "path_exists",
-    "table_path",
-    "local_path",
-    "os",
-]

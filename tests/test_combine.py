@@ -13,7 +13,7 @@ def test_stage_features(spark):
         {"type": "Table", "fields": [{"name": "OBJECTID", "type": "esriFieldTypeOID"}, {"name": "X", "type": "esriFieldTypeDouble"}, {"name": "S", "type": "esriFieldTypeString"}]},
     )
     df = spark.createDataFrame([(1, {"OBJECTID": "1", "X": "5", "S": "a"}), (2, {"OBJECTID": "2", "S": None})], "feature_id bigint, properties map<string,string>")
-    out = stage_features(df, spec, where="S IS NOT NULL")
+    out = stage_features(df, spec, where="S IS NOT NULL", keep=("feature_id",))
     assert out.columns == ["feature_id", "OBJECTID", "S"]
     assert [tuple(r) for r in out.collect()] == [(1, "1", "a")]
 
