@@ -6,6 +6,10 @@ neighbours in the order of the vocabulary's ranks. The rank table is a literal o
 the plan. A byte is written as the character with
 that code (0 to 255), since Spark's map literals have text keys.
 
+The fold's work grows with the square of a piece's length. Pieces over LONG_PIECE
+bytes, such as a gene sequence or a text without spaces, are merged by a heap of the
+same merges instead, in the task that splits the text.
+
 Pieces that are frequent in a sample of the documents are folded once and looked
 up afterwards; all others are folded where they occur. The sample only decides
 how much is looked up, never a result.
@@ -14,6 +18,7 @@ how much is looked up, never a result.
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
 from functools import lru_cache
@@ -32,6 +37,7 @@ SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 SAMPLED_DOCUMENTS = 20_000
+LONG_PIECE = 64
 BUCKETS = 1 << 14
 #: A merge is one number: its rank, the place of its first byte and its length, from high to low bits.
 RANK_UNIT, START_UNIT = 1 << 40, 1 << 8
@@ -114,6 +120,28 @@ def merge_bytes(words: Column, ranks: dict[bytes, int]) -> Column:
     return _bind(_rank_table(ranks), encode_all)
 
 
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one byte text: the lowest rank merges first, from the left."""
+    size = len(piece)
+    end = list(range(1, size + 1))  # of the token that starts here; 0 once it is part of another
+    before = list(range(-1, size - 1))
+    merges = [(ranks[p], i, i + 2) for i in range(size - 1) if (p := piece[i : i + 2]) in ranks]
+    heapq.heapify(merges)
+    while merges:
+        _, start, stop = heapq.heappop(merges)
+        middle = end[start]
+        if not middle or middle == size or end[middle] != stop:
+            continue  # one of the two was merged with another neighbour
+        end[start], end[middle] = stop, 0
+        if stop < size:
+            before[stop] = start
+            if (rank := ranks.get(piece[start : end[stop]])) is not None:
+                heapq.heappush(merges, (rank, start, end[stop]))
+        if start and (rank := ranks.get(piece[before[start] : stop])) is not None:
+            heapq.heappush(merges, (rank, before[start], stop))
+    return [ranks[piece[start:stop]] for start, stop in enumerate(end) if stop]
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
@@ -128,7 +156,11 @@ def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
     sampled = docs.select(F.lit(0).alias("id"), text_col).sample(share, seed=0)
 
     def start():
-        return lambda text: ([_as_bytes(p) for p in set(SPLIT.findall(text)) if p.encode() not in ranks],)
+        def unknown(text: str) -> tuple[list[str]]:
+            pieces = {piece: piece.encode() for piece in SPLIT.findall(text)}
+            return ([_as_bytes(p) for p, code in pieces.items() if len(code) <= LONG_PIECE and code not in ranks],)
+
+        return unknown
 
     pieces = map_texts(sampled, start, {"pieces": pa.list_(pa.string())}, "id", text_col)
     counted = pieces.select(F.explode("pieces").alias("piece")).groupBy("piece").count()
@@ -155,18 +187,20 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     ranks = read_ranks(ranks_file)
     known = {piece.decode(): _packed([rank]) for piece, rank in ranks.items() if _is_text(piece)}
     known |= frequent_pieces(docs, ranks, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast((known, ranks))
 
     def look_up():
         """Ids of the known pieces; -1, -2, ... stand for the text's other pieces."""
-        known = shared.value
+        known, ranks = shared.value
 
         def run(text: str) -> tuple[np.ndarray, list[str]]:
             pieces = SPLIT.findall(text)
             found = list(map(known.get, pieces))
             others: dict[str, bytes] = {}
             for i, ids in enumerate(found):
-                if ids is None:
+                if ids is None and len(code := pieces[i].encode()) > LONG_PIECE:
+                    found[i] = _packed(merge_long(code, ranks))
+                elif ids is None:
                     found[i] = others.setdefault(pieces[i], _packed([-1 - len(others)]))
             return np.frombuffer(b"".join(found), np.int32), [_as_bytes(piece) for piece in others]
 

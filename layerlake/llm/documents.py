@@ -43,18 +43,6 @@ def new_table(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read again.
-
-    Like a checkpoint, this cuts the plan. The sizes that Spark then plans with
-    are those of the files; behind a checkpoint they are estimates, which multiply
-    with every join of a loop.
-    """
-    path = new_table(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_texts(
     docs: DataFrame,
     start: Callable[[], Callable[[str], tuple]],

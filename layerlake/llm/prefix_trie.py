@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
-from layerlake.llm.documents import stored
+from layerlake.session import stored
 
 #: Turns of one conversation that are summed in one piece.
 PIECE_TURNS = 4096

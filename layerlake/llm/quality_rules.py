@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerlake.llm.documents import held_out, map_texts
+from layerlake.session import stored
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -171,9 +172,11 @@ def document_quality_rules(spark, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     good = labels.filter((F.col("quality") == 1) & ~held_out()).select("doc_id").distinct()
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    reviewed = measure_documents(docs.join(good, "doc_id", "left_semi"), keep=("lang",))
+    # texts are measured once; only the narrow measures meet the labels
+    measured = stored(measure_documents(docs, keep=("lang",)))
+    reviewed = measured.join(good, "doc_id", "left_semi")
     cutoffs = fit_cutoffs(reviewed.filter(~base_failed), "lang")
-    judged = apply_cutoffs(measure_documents(docs, keep=("lang",)), "lang", cutoffs)
+    judged = apply_cutoffs(measured, "lang", cutoffs)
     return judged.select(
         "doc_id",
         *COUNTS[:5],

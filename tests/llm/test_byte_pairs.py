@@ -18,6 +18,7 @@ def test_same_ids_as_tiktoken(spark, ranks_file):
     rng = random.Random(5)
     letters = "aaeinorst  \n'.,0123éßñ日本😀"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 200))) for _ in range(150)]
+    texts += ["".join(rng.choice("ACGT") for _ in range(100_000)), "".join(rng.choice("abé日") for _ in range(3000))]
     texts += [None, "", " ", "a" * 700, "-" * 300, " " * 200 + "x", "don't  we'll <|endoftext|>", "\x00\x1c\x85"] + texts[:5]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     library = tiktoken.Encoding(

@@ -152,3 +152,17 @@ def test_every_run_of_a_word_is_judged(spark):
     findings = found.filter("doc_id < 40").selectExpr("*", "int(run_no IN (1, 3)) AS label")
     got = {(r.doc_id, r.value) for r in secrets.find_secrets(df, findings).collect()}
     assert got == {(i, value) for i, pair in enumerate(keys) for value in pair}
+
+
+def test_quality_rules_job_measures_every_document(spark, tmp_path):
+    """Made-up documents: most are good, a few shout or have no words."""
+    docs = [(i, f"a plain text with number {i} and ten words or more", "en") for i in range(600)]
+    docs += [(600 + i, "BUY NOW!!! " * 12, "en") for i in range(5)] + [(700, None, None), (701, "", "en")]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i < 600)) for i in range(610)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.doc_id: r for r in quality_rules.document_quality_rules(spark, str(tmp_path)).collect()}
+    assert len(got) == len(docs)
+    assert all(got[i].kept and not got[i].base_failed for i in range(600))
+    assert not any(got[i].kept for i in (600, 601, 602, 603, 604, 700, 701))
+    assert (got[700].n_words, got[700].word_chars, got[700].base_failed) == (0, 0, True)
