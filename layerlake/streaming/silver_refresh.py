@@ -1,11 +1,15 @@
 """Keep a layer's silver table current while bronze snapshots arrive as a stream.
 
-Each micro-batch is merged with the staged rows of the newest snapshot seen so
-far; the rows tied for the greatest ``INGEST_TS`` become the new staging, and
-silver is rebuilt from them. A batch holding only older snapshots changes
-nothing. Staging is written per batch id next to the checkpoint (a retried
-batch rewrites its own folder), so the state after a restart is exactly the
-state after the last completed batch. Staging holds one snapshot at most.
+Each micro-batch stages its rows of the newest snapshot seen so far, in a folder of
+its own next to the checkpoint, and silver is rebuilt from all staged rows of that
+snapshot. A batch that holds only older snapshots changes nothing. A retried batch
+rewrites its own folder, so the state after a restart is exactly the state after the
+last completed batch, and no row is staged twice.
+
+An old faulty load that is replayed early is the newest for a while. It does not stop
+the stream: values that cannot be typed are NULL in silver until a newer snapshot
+arrives, and are recorded in a quarantine table. ``require_typed`` fails if the
+snapshot that is newest in the end still holds such a value.
 """
 
 from __future__ import annotations
@@ -14,10 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.columns import bronze_schema_ddl
+from ..operators.columns import bronze_schema_ddl, rejected_values
+from ..operators.snapshots import current_snapshot
+from ..plans.silver import build_silver, silver_attributes
 from ..session import path_exists
 from ..spec import LayerSpec
 
+NEWEST_MARKER = "_NEWEST"
+_NULL_TS = "\u0000"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -25,22 +34,6 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _completed_batches(spark: SparkSession, staging_root: str) -> list[int]:
-    jvm, root, fs = _fs(spark, staging_root)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), NEWEST_MARKER)):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-NEWEST_MARKER = "_NEWEST"
-_NULL_TS = "\u0000"
-
-
 def _write_marker(spark: SparkSession, folder: str, newest: str | None) -> None:
     jvm, p, fs = _fs(spark, f"{folder}/{NEWEST_MARKER}")
     out = fs.create(p, True)
@@ -50,13 +43,37 @@ def _write_marker(spark: SparkSession, folder: str, newest: str | None) -> None:
 
 def _read_marker(spark: SparkSession, folder: str) -> str | None:
     jvm, p, fs = _fs(spark, f"{folder}/{NEWEST_MARKER}")
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     text = reader.readLine()
     reader.close()
     return None if text is None or text == _NULL_TS else text
 
 
+def _staged(spark: SparkSession, staging_root: str, before: int | None = None) -> dict[str, str | None]:
+    """The folder of every completed batch and the snapshot that it holds rows of."""
+    jvm, root, fs = _fs(spark, staging_root)
+    found = {}
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), NEWEST_MARKER)):
+            if before is None or int(name.split("=", 1)[1]) < before:
+                found[f"{staging_root}/{name}"] = _read_marker(spark, f"{staging_root}/{name}")
+    return found
+
+
+def _age(snapshot: str | None) -> tuple[bool, str]:
+    """Snapshots compare as text; one without a time is older than any other."""
+    return snapshot is not None, snapshot or ""
+
+
+def rejected_rows(rows: DataFrame, spec: LayerSpec) -> DataFrame:
+    """(INGEST_TS, INGEST_FILE, OBJECTID, column_name, value) of every value that the silver types reject."""
+    names = F.array_compact(F.array(*rejected_values(spec)).cast("array<string>"))
+    values = F.create_map(*[x for f in spec.silver_fields() for x in (F.lit(f.name), F.col(f"`{f.name}`"))])
+    found = rows.select("INGEST_TS", "INGEST_FILE", "OBJECTID", values.alias("row"), F.explode(names).alias("column_name"))
+    return found.select("INGEST_TS", "INGEST_FILE", "OBJECTID", "column_name", F.col("row")[F.col("column_name")].alias("value"))
+
+
 def start_silver_refresh(
     spark: SparkSession,
     source_path: str,
@@ -64,20 +81,15 @@ def start_silver_refresh(
     silver_path: str,
     staging_root: str,
     checkpoint_path: str,
+    quarantine_path: str,
     max_files_per_trigger: int | None = 1,
-    on_error: str = "null",
     with_spatial_tail: bool = False,
 ) -> StreamingQuery:
     """Start the refresh; it processes what has arrived and stops (available-now trigger).
 
-    A snapshot that is newest only for a while (an old faulty load replayed
-    early) must not stop the stream, so by default values that cannot be cast
-    become NULL; ``on_error="raise"`` fails the batch instead, like the batch job.
-    The newest snapshot time of each staging folder is kept in a marker file,
-    so a batch of older snapshots is dismissed after one aggregate.
+    The quarantine table at ``quarantine_path`` has a part for each batch that staged
+    rejected values.
     """
-    from ..plans.silver import build_silver, silver_attributes
-
     ddl = bronze_schema_ddl(spec)
     reader = spark.readStream.schema(ddl)
     if max_files_per_trigger:
@@ -86,28 +98,20 @@ def start_silver_refresh(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        done = [b for b in _completed_batches(s, staging_root) if b < batch_id]
-        prev_folder = f"{staging_root}/batch={done[-1]}" if done else None
-        held = _read_marker(s, prev_folder) if prev_folder else None
-        batch = batch.persist()
-        try:
-            incoming = batch.agg(F.max("INGEST_TS")).first()[0]
-            if prev_folder is not None and held is not None and (incoming is None or incoming < held):
-                return  # only older snapshots: staging and silver stay as they are
-            if prev_folder is not None and (incoming == held):
-                staged = s.read.schema(ddl).parquet(prev_folder).unionByName(batch.where(F.col("INGEST_TS").eqNullSafe(F.lit(held))))
-                newest = held
-            else:
-                staged = batch.where(F.col("INGEST_TS").eqNullSafe(F.lit(incoming)))
-                newest = incoming
-            folder = f"{staging_root}/batch={batch_id}"
-            staged.write.mode("overwrite").parquet(folder)
-            _write_marker(s, folder, newest)
-        finally:
-            batch.unpersist()
-        current = s.read.schema(ddl).parquet(folder)
-        out = build_silver(current, spec, on_error=on_error) if with_spatial_tail else silver_attributes(current, spec, on_error=on_error)
-        out.write.mode("overwrite").parquet(silver_path)
+        earlier = _staged(s, staging_root, before=batch_id)
+        newest = batch.agg(F.max("INGEST_TS")).first()[0]
+        if earlier and _age(newest) < max(map(_age, earlier.values())):
+            return  # only older snapshots: staging and silver stay as they are
+        folder = f"{staging_root}/batch={batch_id}"
+        batch.where(F.col("INGEST_TS").eqNullSafe(F.lit(newest))).write.mode("overwrite").parquet(folder)
+        rejected = rejected_rows(s.read.schema(ddl).parquet(folder), spec)
+        if not rejected.isEmpty():
+            rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        _write_marker(s, folder, newest)
+        same = [path for path, snapshot in earlier.items() if snapshot == newest]
+        current = s.read.schema(ddl).parquet(*same, folder)
+        build = build_silver if with_spatial_tail else silver_attributes
+        build(current, spec, on_error="null").write.mode("overwrite").parquet(silver_path)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint_path)
@@ -117,5 +121,17 @@ def start_silver_refresh(
     )
 
 
+def require_typed(spark: SparkSession, spec: LayerSpec, staging_root: str) -> None:
+    """Raise ValueError if the newest snapshot seen holds a value that the silver types reject."""
+    staged = _staged(spark, staging_root)
+    if not staged:
+        return
+    newest = max(staged.values(), key=_age)
+    rows = spark.read.schema(bronze_schema_ddl(spec)).parquet(*[p for p, snapshot in staged.items() if snapshot == newest])
+    bad = rejected_rows(current_snapshot(rows), spec).first()
+    if bad is not None:
+        raise ValueError(f"snapshot {newest}: {bad.column_name} of {bad.OBJECTID} cannot be typed: {bad.value!r}")
+
+
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame | None:
     return spark.read.parquet(silver_path) if path_exists(spark, silver_path) else None
