@@ -10,7 +10,7 @@ from ..operators import spatial as SP
 from ..operators.coverage import covered_areas
 from ..operators.snapshots import current_snapshot
 from ..sources import raw as W
-from ..spec import PARK_SET
+from ..spec import PARK_SET, ZONE_SETS, spatial_tail_columns
 from .tables import read_table, table_path
 
 PROJECTION = G.ConformalConic()
@@ -162,22 +162,26 @@ def nearest_park(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest park outline to every current Feature, the distance, and the tied parks' overlap areas."""
     feats = _raw_features(spark, data_dir)
     near = SP.nearest_zone(spark, feats, _zones(spark, data_dir, [PARK_SET]))
+    near = feats.select("fid").join(near, "fid", "left")  # without any park the rest is NULL
     return _unpack_raw(near.select("fid", F.col("nearest").alias("park_code"), "distance", "nearest_areas"))
 
 
+def zone_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone that has a geometry, an empty one included."""
+    return _zone_shapes(spark, data_dir).where("geometry_wkt IS NOT NULL").select("zone_set", "zone_code").distinct()
+
+
 def _zone_counts(pairs: DataFrame, zones: DataFrame, label: str) -> DataFrame:
     counts = pairs.groupBy("zone_set", "zone_code").agg(F.count_distinct("fid").alias(label))
-    all_zones = zones.select("zone_set", "zone_code").distinct()
-    return all_zones.join(counts, ["zone_set", "zone_code"], "left").select(
+    return zones.join(counts, ["zone_set", "zone_code"], "left").select(
         "zone_set", "zone_code", F.coalesce(F.col(label), F.lit(0)).cast("bigint").alias(label)
     )
 
 
 def amenities_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current amenities per zone of every boundary set, empty zones included."""
-    zones = _zones(spark, data_dir)
-    pairs = SP.matches(_bronze_features(spark, data_dir), zones, measure=False)
-    return _zone_counts(pairs, zones, "amenities")
+    pairs = SP.matches(_bronze_features(spark, data_dir), _zones(spark, data_dir), measure=False)
+    return _zone_counts(pairs, zone_codes(spark, data_dir), "amenities")
 
 
 def features_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +193,7 @@ def features_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("fid").alias("features")
     )
     layers = [r[0] for r in feats.select("fid.layer_name").distinct().collect()]
-    grid = zones.select("zone_set", "zone_code").distinct().select(
+    grid = zone_codes(spark, data_dir).select(
         F.explode(F.array(*[F.lit(x) for x in sorted(layers)] or [F.lit(None).cast("string")])).alias("layer_name"), "zone_set", "zone_code"
     ).where(F.col("layer_name").isNotNull())
     return grid.join(counts, ["layer_name", "zone_set", "zone_code"], "left").select(
@@ -229,7 +233,8 @@ def meadow_area_by_council(spark: SparkSession, data_dir: str, layer: str = "Mea
     agg = per.where(F.col("measure") > 0).groupBy("zone_code").agg(
         F.sum("measure").alias("meadow_area"), F.count_distinct("fid").alias("patches")
     )
-    return zones.select("zone_code").distinct().join(agg, "zone_code", "left").select(
+    districts = _zone_shapes(spark, data_dir).where(F.col("zone_set") == zone_set).select("zone_code").distinct()
+    return districts.join(agg, "zone_code", "left").select(
         F.col("zone_code").alias("council"),
         F.coalesce(F.col("meadow_area"), F.lit(0.0)).alias("meadow_area"),
         F.coalesce(F.col("patches"), F.lit(0)).cast("bigint").alias("patches"),
@@ -238,8 +243,8 @@ def meadow_area_by_council(spark: SparkSession, data_dir: str, layer: str = "Mea
 
 def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered bronze zone lookups that differ from the boundary sets, per amenity and set."""
-    sets = zone_set_names(spark, data_dir)
-    feats = _bronze_features(spark, data_dir, keep=[s for s in sets])
+    sets = [*ZONE_SETS, PARK_SET]
+    feats = _bronze_features(spark, data_dir, keep=sets)
     codes = SP.codes_per_set(SP.matches(feats, _zones(spark, data_dir), measure=False))
     delivered = feats.select(
         "fid",
@@ -322,8 +327,6 @@ def tract_crosswalk(spark: SparkSession, data_dir: str, old: str = "CENSUSTRACT2
 
 def enrich_features(spark: SparkSession, data_dir: str, features: DataFrame) -> DataFrame:
     """The 39-column spatial tail for ``features`` (``fid`` and ``geom``), in bronze order."""
-    from ..spec import ZONE_SETS, spatial_tail_columns
-
     tail = SP.enrich_locations(spark, features, _zones(spark, data_dir), list(ZONE_SETS), PARK_SET, PROJECTION)
     return tail.select("fid", *spatial_tail_columns(silver=False))
 
