@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from layerlake.llm.documents import share_package
-from layerlake.session import checkpoint_dir
+from layerlake.session import broadcast_if_small, checkpoint_dir
 
 MIN_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _digest(column: str) -> Column:
+    """128 bits that stand for a text: two hashes of 64 bits from different seeds."""
+    return F.struct(F.xxhash64(column).alias("a"), F.xxhash64(F.lit(1), column).alias("b"))
+
+
 def _words(column: str) -> Column:
     return F.regexp_count(column, F.lit(WORD))
 
@@ -110,9 +115,11 @@ def later_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     intervals = intervals.checkpoint()
     interval = ["size", "head", "tail"]
     copies = intervals.groupBy(*interval).agg(F.min(F.struct("doc", "first")).alias("kept"), F.count("*").alias("n"))
+    # a very common run has its copies in one key: they are not shuffled to it while the kept runs are few
+    copies = broadcast_if_small(copies.filter("n > 1").checkpoint())
     beyond = F.when(F.col("doc") == F.col("kept.doc"), F.col("kept.first") + F.col("size")).otherwise(F.col("first"))
     return (
-        intervals.join(copies.filter("n > 1"), interval)
+        intervals.join(copies, interval)
         .filter(F.struct("doc", "first") > F.col("kept"))
         .select("doc", F.greatest("first", beyond).alias("first"), "last")
         .filter("first <= last")
@@ -148,7 +155,7 @@ def remove_repeated_lines(
     share_package(docs.sparkSession.sparkContext)
     key = F.when(
         F.col(id_col).isNotNull() & (F.length(text_col) > 0),
-        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")),
+        F.struct(F.col(id_col).alias("id"), _digest(text_col).alias("digest")),
     )
     keyed = docs.withColumn("__doc", key)
     texts = keyed.filter("__doc IS NOT NULL").select(F.col("__doc").alias("doc"), F.col(text_col).alias("text"))
@@ -156,7 +163,7 @@ def remove_repeated_lines(
     firsts = firsts.select(F.struct("id", "digest").alias("doc")).checkpoint()
     lines = (
         texts.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("pos", "content"))
-        .select("doc", "pos", F.xxhash64("content").alias("line"), _words("content").alias("words"))
+        .select("doc", "pos", _digest("content").alias("line"), _words("content").alias("words"))
         .join(firsts, "doc", "left_semi")
         .distinct()
     )
