@@ -38,7 +38,9 @@ def _words(column: str) -> Column:
 
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """The lines that occur twice or more, in unbroken stretches of ``min_words`` or more words."""
+    # a very common line is one key; while the repeated lines are few, no rows are shuffled to it
     repeated = lines.groupBy("line").count().filter("count > 1").select("line")
+    repeated = broadcast_if_small(repeated.checkpoint())
     in_text = Window.partitionBy("doc").orderBy("pos")
     numbered = lines.join(repeated, "line", "left_semi").withColumn(
         "stretch", F.col("pos") - F.row_number().over(in_text)
