@@ -1,8 +1,8 @@
 """Streaming count of landed features per layer and hour of fetch.
 
 Rows arrive in landing order and a page can land days after it was fetched,
-so windows are on ``fetched_at`` with a watermark longer than the worst
-landing delay: no row is late, and every late page updates its own window.
+so windows are on ``fetched_at`` and never close: no row is late, and every
+late page updates its own window.
 The stateful aggregate keeps, per (layer, hour, Feature id), the digests of
 the distinct raw rows seen; state lives in the checkpoint and is bounded per
 key. In update mode each micro-batch emits the keys it changed, which

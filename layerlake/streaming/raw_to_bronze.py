@@ -1,8 +1,8 @@
 """Streaming ingest of the raw zone into a layer's all-text bronze history.
 
 The raw zone is read as a file stream in landing order. Exact repeats are
-dropped by a watermarked ``dropDuplicates`` whose state lives in the
-checkpoint, and the file sink appends each micro-batch exactly once,
+dropped by the digests of all rows seen, which live in the checkpoint, and the
+file sink appends each micro-batch exactly once,
 partitioned by ``INGEST_TS``; a restart resumes from the checkpoint without
 losing or repeating a row.
 """
