@@ -717,3 +717,9 @@ def bbox_distance(f: Column, z: Column) -> Column:
     gx = F.greatest(F.lit(0.0), f["minx"] - z["maxx"], z["minx"] - f["maxx"])
     gy = F.greatest(F.lit(0.0), f["miny"] - z["maxy"], z["miny"] - f["maxy"])
     return F.hypot(gx, gy)
+
+
+def edge_distance(e: Column, g: Column) -> Column:
+    """Distance between two edges; 0 when they meet. A point is an edge with equal ends."""
+    ends = [_point_segment_distance(a[x], a[y], b) for a, b in ((e, g), (g, e)) for x, y in (("ax", "ay"), ("bx", "by"))]
+    return F.when(_segments_meet(e, g), F.lit(0.0)).otherwise(F.least(*ends))

@@ -84,6 +84,49 @@ def layer_assets(assets: DataFrame, layer: str) -> DataFrame:
     return assets.where(F.lower(F.col("GISLAYER")) == F.lit(layer.lower()))
 
 
+def in_force(register: DataFrame, snapshots: list[str], key: str = "CODE", ts: str = "LAST_UPDATE_TS") -> DataFrame:
+    """The record of every asset in force at each snapshot: the register's columns and ``snapshot``.
+
+    That is the asset's newest record not after the snapshot. ``snapshots`` are ISO 8601
+    times in UTC, one per load. Each record is filed under the first snapshot that can see
+    it, where only the newest of an asset stays; it then holds until the next one is
+    filed. No record is compared with another asset's or with every snapshot's.
+    """
+    ordered = sorted(snapshots)
+    times = F.array(*[F.lit(s) for s in ordered]).cast("array<string>")
+    earlier = F.size(F.filter(times, lambda s: s.cast("timestamp_ntz") < F.col(ts).cast("timestamp_ntz")))
+    record = F.struct(ts, *[c for c in register.columns if c != ts])
+    newest = register.where(F.col(ts).isNotNull()).groupBy(key, (earlier + 1).alias("__from")).agg(F.max(record).alias("__r"))
+    newest = newest.where(F.col("__from") <= len(ordered))
+    until = F.lead("__from", 1, len(ordered) + 1).over(Window.partitionBy(key).orderBy("__from")) - 1
+    held = newest.withColumn("__until", until).select("__r.*", F.explode(F.sequence("__from", "__until")).alias("__n"))
+    return held.withColumn("snapshot", F.element_at(times, F.col("__n"))).drop("__n")
+
+
+def value_history(features: DataFrame, register: DataFrame, layer: str) -> DataFrame:
+    """(ingest_ts, park_code, amenities, assets, asset_value) per snapshot and park.
+
+    ``features`` is the layer's bronze history. An asset counts once in every park that
+    holds a feature it links to, with its record in force at the snapshot. Values are
+    summed per feature id before they meet the features, so an id that many assets or
+    features share is one row on either side. NULL values count as 0.
+    """
+    snapshots = [r[0] for r in features.select("INGEST_TS").where("INGEST_TS IS NOT NULL").distinct().collect()]
+    held = layer_assets(in_force(register.select("CODE", "GISOBJID", "GISLAYER", "ASSET_VALUE", "LAST_UPDATE_TS"), snapshots), layer)
+    worth = held.where("GISOBJID IS NOT NULL").groupBy(F.col("snapshot").alias("INGEST_TS"), F.col("GISOBJID").alias("__gis_key")).agg(
+        F.count("*").alias("assets"), F.sum("ASSET_VALUE").alias("value")
+    )
+    newest = F.max(F.struct("INGEST_FILE", "PARK_CODE", "GISOBJID")).alias("f")
+    kept = features.where("INGEST_TS IS NOT NULL").groupBy("INGEST_TS", "OBJECTID").agg(newest).select("INGEST_TS", "f.*")
+    parks = with_gis_key(kept.withColumn("park_code", F.upper(F.trim("PARK_CODE")))).where("park_code != ''")
+    ids = parks.groupBy("INGEST_TS", "park_code", "__gis_key").agg(F.count("*").alias("amenities"))
+    return ids.join(worth, ["INGEST_TS", "__gis_key"], "left").groupBy(F.col("INGEST_TS").alias("ingest_ts"), "park_code").agg(
+        F.sum("amenities").alias("amenities"),
+        F.coalesce(F.sum("assets"), F.lit(0)).alias("assets"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("asset_value"),
+    )
+
+
 def with_gis_key(features: DataFrame, column: str = "GISOBJID") -> DataFrame:
     """Adds ``__gis_key``: the exact integer of the trimmed id text, NULL when not an integer."""
     return features.withColumn("__gis_key", exact_bigint(F.col(column)))

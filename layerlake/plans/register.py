@@ -117,6 +117,29 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "asset_register")
 
 
+PARK_VALUE_HISTORY_SQL = """
+WITH features AS (
+  SELECT INGEST_TS, upper(trim(PARK_CODE)) AS park_code,
+         CASE WHEN regexp_full_match(trim(GISOBJID), '[+-]?[0-9]+') THEN TRY_CAST(trim(GISOBJID) AS BIGINT) END AS id
+  FROM bronze_amenity WHERE INGEST_TS IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY INGEST_TS, OBJECTID
+    ORDER BY INGEST_FILE DESC NULLS LAST, PARK_CODE DESC NULLS LAST, GISOBJID DESC NULLS LAST) = 1
+),
+held AS (
+  SELECT s.INGEST_TS, a.* FROM (SELECT DISTINCT INGEST_TS FROM features) s
+  JOIN asset_register a ON a.LAST_UPDATE_TS <= CAST(replace(s.INGEST_TS, 'Z', '') AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY s.INGEST_TS, a.CODE ORDER BY a.LAST_UPDATE_TS DESC) = 1
+),
+linked AS (
+  SELECT DISTINCT f.INGEST_TS, f.park_code, h.CODE, h.ASSET_VALUE
+  FROM features f JOIN held h ON h.INGEST_TS = f.INGEST_TS AND h.GISOBJID = f.id AND lower(h.GISLAYER) = 'playamenities'
+),
+worth AS (SELECT INGEST_TS, park_code, count(*) AS assets, sum(ASSET_VALUE) AS asset_value FROM linked GROUP BY ALL),
+parks AS (SELECT INGEST_TS, park_code, count(*) AS amenities FROM features WHERE park_code <> '' GROUP BY ALL)
+SELECT INGEST_TS AS ingest_ts, park_code, amenities, coalesce(assets, 0) AS assets, coalesce(asset_value, 0) AS asset_value
+FROM parks LEFT JOIN worth USING (INGEST_TS, park_code)
+"""
+
 FEATURE_COLUMNS = ("OBJECTID", "GlobalID", "GISOBJID", "PARK_CODE", "STATUS", "X", "Y", "INGEST_FILE", "INGEST_TS")
 
 
@@ -226,3 +249,10 @@ def register_link_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("OBJECTID", "GlobalID", "GISOBJID", "CATEGORY", "X", "Y", "INGEST_FILE", "INGEST_TS")
     features = current_snapshot(read_table(spark, data_dir, "bronze_amenity").select(*columns))
     return R.link_proposals(features, R.current_assets(_register(spark, data_dir)), AMENITY_LAYER)
+
+
+def park_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each park's amenities were worth at every snapshot, by the register records in force then."""
+    columns = ("OBJECTID", "PARK_CODE", "GISOBJID", "INGEST_FILE", "INGEST_TS")
+    features = read_table(spark, data_dir, "bronze_amenity").select(*columns)
+    return R.value_history(features, _register(spark, data_dir), AMENITY_LAYER)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ..functions import geometry as G
 from ..operators import spatial as SP
+from ..operators.clusters import cluster_shapes
 from ..operators.coverage import covered_areas
-from ..operators.snapshots import current_snapshot
+from ..operators.layout import read_window, write_by_location
+from ..operators.snapshots import current_snapshot, latest_batch, latest_per_key
+from ..session import fresh_folder
 from ..sources import raw as W
 from ..spec import PARK_SET, ZONE_SETS, spatial_tail_columns
 from .tables import read_table, table_path
@@ -16,6 +19,10 @@ from .tables import read_table, table_path
 PROJECTION = G.ConformalConic()
 #: Smaller areas covered twice, in square metres, are rounding along shared borders.
 SMALLEST_OVERLAP = 0.01
+#: Amenities at most this far apart, in metres, belong to one site.
+SITE_GAP = 50.0
+#: The map window read by ``features_in_window``: left, bottom, right, top.
+MAP_WINDOW = (635_000.0, 255_000.0, 645_000.0, 265_000.0)
 
 
 def _zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,3 +373,22 @@ def set_coverage(zone_shapes: DataFrame, outline: DataFrame) -> DataFrame:
 def zone_set_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the county each boundary set covers, and how much it covers more than once."""
     return set_coverage(_zone_shapes(spark, data_dir), read_table(spark, data_dir, "county_outline"))
+
+
+def amenity_clusters(spark: SparkSession, data_dir: str, gap: float = SITE_GAP) -> DataFrame:
+    """Current amenities grouped into sites: each is at most ``gap`` metres from the next of its site."""
+    columns = ("OBJECTID", "GEOMWKT", "INGEST_FILE", "INGEST_TS")
+    newest = latest_batch(read_table(spark, data_dir, "bronze_amenity").select(*columns))
+    current = latest_per_key(newest, tiebreak=("INGEST_FILE", "GEOMWKT"))
+    shapes = current.select(F.col("OBJECTID").alias("fid"), G.prepare(G.geometry_from_wkt(F.col("GEOMWKT"))).alias("g"))
+    clusters = cluster_shapes(shapes.where("g IS NOT NULL AND NOT g.is_empty"), gap)
+    return clusters.select(F.col("fid").alias("objectid"), F.col("cluster").alias("cluster_id"), "members")
+
+
+def features_in_window(spark: SparkSession, data_dir: str, window: tuple[float, float, float, float] = MAP_WINDOW) -> DataFrame:
+    """Store the current features of all layers by location, then read those that touch one map window."""
+    path = fresh_folder(spark, "by-location")
+    write_by_location(raw_current_geometries(spark, data_dir), path)
+    return read_window(spark, path, window).select(
+        "layer_name", "feature_id", F.col("geometry_type").alias("geomtype"), G.to_wkt(F.col("geom")).alias("geomwkt")
+    )
