@@ -73,7 +73,7 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
 def _feature_rows(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
     start = lambda: lambda text: (features(text),)
     rows = map_texts(docs, start, {"features": pa.list_(pa.float32())}, id_col, text_col).toArrow()
-    return rows["features"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return rows["features"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, len(features("")))
 
 
 def score_quality(

@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerlake.llm.components import connected_components
 from layerlake.llm.documents import map_texts, share_package
+from layerlake.operators.components import connected_components
 from layerlake.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
