@@ -19,6 +19,8 @@ these lists, which are as short as the answer.
 from __future__ import annotations
 
 import heapq
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.window import Window
 
-from layerlake.llm.documents import new_table, share_package, use_small_batches
+from layerlake.llm.documents import new_table, one_row_batches, share_package, use_small_batches
 from layerlake.session import checkpoint_dir
 
 BEST = 50
 #: A block is closed at this many documents or words, whichever comes first.
 BLOCK_DOCUMENTS, BLOCK_WORDS = 8192, 2_000_000
+#: Blocks in one file of the index. A block takes up to 20 MB, and Spark holds a file's blocks together.
+BLOCKS_IN_FILE = 4
 #: Intervals of at most this many documents are scored as a whole.
 SHORT_INTERVAL = 512
 #: Terms of all queries that are searched in one pass over the index.
@@ -50,25 +54,40 @@ def terms_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(TERM_BYTES).split()
 
 
-def _block(ids: list[pa.Array], words: list[list[bytes]], schema: pa.Schema) -> pa.RecordBatch:
-    """One row with the posting lists of these documents, which are numbered by ascending id."""
-    id_column = pa.concat_arrays(ids)
-    order = pc.sort_indices(id_column).to_numpy()
-    lengths = np.array([len(w) for w in words], np.int64)
-    number = np.empty(len(order), np.int64)
-    number[order] = np.arange(len(order))
-    coded = pa.array([w for part in words for w in part], pa.binary()).dictionary_encode()
-    key = coded.indices.to_numpy().astype(np.int64) << 32 | np.repeat(number, lengths)
-    key, times = np.unique(key, return_counts=True)
-    size = np.bincount(key >> 32, minlength=len(coded.dictionary))
-    columns = [id_column.take(pa.array(order)), lengths[order], coded.dictionary, size, key & 0xFFFFFFFF, times]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([c], type=f.type) if isinstance(c, np.ndarray) else pa.ListArray.from_arrays([0, len(c)], c)
-            for c, f in zip(columns, schema)
-        ],
-        schema=schema,
-    )
+class Block:
+    """Documents to be indexed together. Each word is kept as the number of its term, in four bytes."""
+
+    def __init__(self):
+        self.ids: list[pa.Array] = []
+        self.lengths: list[int] = []
+        self.words = array("i")
+        self.terms: defaultdict[bytes, int] = defaultdict()
+        self.terms.default_factory = self.terms.__len__
+
+    def add(self, id: pa.Array, found: list[bytes]) -> None:
+        self.ids.append(id)
+        self.lengths.append(len(found))
+        self.words.extend(map(self.terms.__getitem__, found))
+
+    def full_with(self, found: list[bytes]) -> bool:
+        return len(self.ids) == BLOCK_DOCUMENTS or bool(self.ids) and len(self.words) + len(found) > BLOCK_WORDS
+
+    def row(self, schema: pa.Schema) -> pa.RecordBatch:
+        """One row with the posting lists of the documents, which are numbered by ascending id."""
+        id_column = pa.concat_arrays(self.ids)
+        order = pc.sort_indices(id_column).to_numpy()
+        lengths = np.array(self.lengths, np.int64)
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        key = np.frombuffer(self.words, np.int32).astype(np.int64) << 32 | np.repeat(number, lengths)
+        key, times = np.unique(key, return_counts=True)
+        terms = pa.array(list(self.terms), pa.binary())
+        size = np.bincount(key >> 32, minlength=len(terms))
+        columns = [id_column.take(pa.array(order)), lengths[order], terms, size, key & 0xFFFFFFFF, times]
+        arrays = [pa.array(c, f.type.value_type) if isinstance(c, np.ndarray) else c for c, f in zip(columns, schema)]
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in arrays], schema=schema
+        )
 
 
 def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,22 +110,22 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     )
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, words, n_words = [], [], 0
+        block = Block()
         for batch in batches:
+            ids = batch.column(0).take(pa.array(range(batch.num_rows)))  # a copy, which does not hold the texts
             for row, text in enumerate(batch.column(1)):
                 found = terms_of(text.as_py())
                 if not found:
                     continue
-                if words and (len(words) == BLOCK_DOCUMENTS or n_words + len(found) > BLOCK_WORDS):
-                    yield _block(ids, words, schema)
-                    ids, words, n_words = [], [], 0
-                ids.append(batch.column(0).slice(row, 1))
-                words.append(found)
-                n_words += len(found)
-        if words:
-            yield _block(ids, words, schema)
-
-    docs.select(id_col, text_col).mapInArrow(invert, from_arrow_schema(schema)).write.parquet(path)
+                if block.full_with(found):
+                    yield block.row(schema)
+                    block = Block()
+                block.add(ids.slice(row, 1), found)
+        if block.ids:
+            yield block.row(schema)
+
+    blocks = docs.select(id_col, text_col).mapInArrow(invert, from_arrow_schema(schema))
+    blocks.write.option("maxRecordsPerFile", BLOCKS_IN_FILE).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -301,7 +320,8 @@ def search(
                 [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema
             )
 
-        return index.mapInArrow(run, from_arrow_schema(schema)).checkpoint()
+        with one_row_batches(spark):
+            return index.mapInArrow(run, from_arrow_schema(schema)).checkpoint()
 
     found = [ranked(group) for group in _query_groups(weights)]
     result = found[0] if found else spark.createDataFrame([], from_arrow_schema(schema))

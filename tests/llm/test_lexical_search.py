@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from layerlake.llm import lexical_search
-from layerlake.llm.documents import new_table
+from layerlake.llm.documents import new_table, one_row_batches
 
 SCHEMA = "doc_id long, text string, score string"
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -81,3 +82,17 @@ def test_empty_tables_and_repeated_queries(spark, corpus):
     assert search(spark, corpus, [], 5).count() == 0
     got = search(spark, corpus, [(1, "w1"), (1, "w2"), (None, "w1")], 5)
     assert sorted(map(tuple, got.collect())) == plain_ranking(corpus, [(1, "w1 w2")], 5)
+
+
+def test_tasks_hold_few_blocks_at_a_time(spark, tmp_path):
+    docs = spark.range(0, 6 * lexical_search.BLOCK_DOCUMENTS, 1, 1).selectExpr("id AS doc_id", "'w' AS text")
+    index = lexical_search.build_index(docs, f"{tmp_path}/index")
+    held = index.groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in held) == [2, 4]
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    with one_row_batches(spark):
+        assert [r.n for r in index.mapInArrow(rows, "n long").collect()] == [1] * 6
