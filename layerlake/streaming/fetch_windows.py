@@ -38,7 +38,7 @@ def start_fetch_windows(
     source_path: str,
     log_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     updates = window_state(read_raw_stream(spark, source_path, max_files_per_trigger))
 

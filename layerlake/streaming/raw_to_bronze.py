@@ -17,6 +17,10 @@ from ..sources import raw as W
 from ..sources.raw import RAW_SCHEMA
 from ..spec import LayerSpec
 
+#: Input of one micro-batch, in bytes of files. Every batch opens and saves all of the
+#: state's partitions, so their number has to follow the data and not the number of files.
+BATCH_BYTES = 256 << 20
+
 RAW_COLUMNS = ["source_file", "layer_name", "fetched_at", "landed_at", "feature"]
 
 
@@ -37,11 +41,18 @@ def wall_clock(instant_col: F.Column) -> F.Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant_col), ntz_epoch())
 
 
-def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def read_files_in_order(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the Parquet files at ``path``, oldest first.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or without that number as
+    many as hold BATCH_BYTES, and one at least.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
+def read_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_files_in_order(spark, RAW_SCHEMA, path, max_files_per_trigger)
 
 
 def row_digest() -> F.Column:
