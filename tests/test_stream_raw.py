@@ -3,6 +3,7 @@
 import datetime
 
 from layerlake.sources.raw import RAW_SCHEMA
+from layerlake.spec import LayerSpec
 from layerlake.streaming import fetch_windows, raw_to_bronze
 
 
@@ -29,3 +30,13 @@ def test_batches_stay_below_the_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(raw_to_bronze, "BATCH_BYTES", 1)
     land(spark, f"{tmp_path}/landing", 3)
     assert windows(spark, tmp_path) == (3, [(3, 3)])
+
+
+def test_bronze_ingest_takes_small_files_together(spark, tmp_path):
+    land(spark, f"{tmp_path}/landing", 5)
+    fields = [{"name": "id", "type": "esriFieldTypeOID"}]
+    spec = LayerSpec.from_metadata("T", {"type": "Table", "fields": fields})
+    query = raw_to_bronze.start_raw_to_bronze(spark, f"{tmp_path}/landing", spec, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == 5
