@@ -110,6 +110,9 @@ def value_history(features: DataFrame, register: DataFrame, layer: str) -> DataF
     holds a feature it links to, with its record in force at the snapshot. Values are
     summed per feature id before they meet the features, so an id that many assets or
     features share is one row on either side. NULL values count as 0.
+
+    The values are as many as the snapshots times the linked assets, however small the
+    register is, so they are joined by a shuffle and never broadcast.
     """
     snapshots = [r[0] for r in features.select("INGEST_TS").where("INGEST_TS IS NOT NULL").distinct().collect()]
     held = layer_assets(in_force(register.select("CODE", "GISOBJID", "GISLAYER", "ASSET_VALUE", "LAST_UPDATE_TS"), snapshots), layer)
@@ -120,7 +123,7 @@ def value_history(features: DataFrame, register: DataFrame, layer: str) -> DataF
     kept = features.where("INGEST_TS IS NOT NULL").groupBy("INGEST_TS", "OBJECTID").agg(newest).select("INGEST_TS", "f.*")
     parks = with_gis_key(kept.withColumn("park_code", F.upper(F.trim("PARK_CODE")))).where("park_code != ''")
     ids = parks.groupBy("INGEST_TS", "park_code", "__gis_key").agg(F.count("*").alias("amenities"))
-    return ids.join(worth, ["INGEST_TS", "__gis_key"], "left").groupBy(F.col("INGEST_TS").alias("ingest_ts"), "park_code").agg(
+    return ids.join(worth.hint("merge"), ["INGEST_TS", "__gis_key"], "left").groupBy(F.col("INGEST_TS").alias("ingest_ts"), "park_code").agg(
         F.sum("amenities").alias("amenities"),
         F.coalesce(F.sum("assets"), F.lit(0)).alias("assets"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("asset_value"),

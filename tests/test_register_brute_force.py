@@ -24,3 +24,9 @@ def test_asset_versions(spark, sf01):
             want[(code, i + 1)] = (ts, order[i + 1] if i + 1 < len(order) else None, r.STATUS, changed)
     got = {(r.code, r.version): (r.valid_from, r.valid_to, r.status, r.changed) for r in register.asset_versions(spark, sf01).collect()}
     assert got == want
+
+
+def test_values_of_all_snapshots_are_not_broadcast(spark, sf01, capsys):
+    register.park_value_history(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
