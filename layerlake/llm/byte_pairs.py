@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-A text is split into pieces, and each distinct piece is encoded on its own by a
-fold of Spark's higher-order functions, which starts from single bytes and joins
-neighbours in the order of the vocabulary's ranks. The rank table is a literal of
-the plan. A byte is written as the character with
-that code (0 to 255), since Spark's map literals have text keys.
+A text is split into pieces, and each piece is encoded on its own by a fold of
+Spark's higher-order functions, which starts from single bytes and joins neighbours
+in the order of the vocabulary's ranks. The task that splits the text looks up which
+parts of a piece are in the vocabulary; the fold decides which of them become tokens.
+It holds a piece as one number, with a bit for every place where a token starts.
 
-The fold's work grows with the square of a piece's length. Pieces over LONG_PIECE
-bytes, such as a gene sequence or a text without spaces, are merged by a heap of the
-same merges instead, in the task that splits the text.
+That number has room for LONG_PIECE bytes, and the parts grow with the square of a
+piece's length. Longer pieces, such as a gene sequence or a text without spaces, are
+merged by a heap of the same merges instead, in the task that splits the text.
 
 Pieces that are frequent in a sample of the documents are folded once and looked
 up afterwards; all others are folded where they occur. The sample only decides
@@ -19,105 +19,109 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import os
-from functools import lru_cache
+import pickle
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from layerlake.llm.documents import map_texts
+from layerlake.llm.documents import map_text_batches, map_texts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 SAMPLED_DOCUMENTS = 20_000
-LONG_PIECE = 64
-BUCKETS = 1 << 14
-#: A merge is one number: its rank, the place of its first byte and its length, from high to low bits.
-RANK_UNIT, START_UNIT = 1 << 40, 1 << 8
+LONG_PIECE = 62
+#: The bits of the places inside a part, by 64 times its start plus its end.
+INSIDE = np.array([(1 << stop) - (2 << start) if start < stop else 0 for start in range(64) for stop in range(64)])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of every vocabulary entry, from lines of base64 text and number."""
     with open(path, "rb") as f:
-        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
+        return _ranks(f.read())
 
 
-def _bind(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
+def _ranks(ranks_file_text: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file_text.splitlines())}
 
 
-def _rank_table(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal array of small maps, by the hash of the entry.
+def beginnings(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All beginnings of vocabulary entries, and the rank of each that is an entry itself, else -1.
 
-    Spark searches a map from end to end, so one map of all ranks would be slow.
+    Beginnings are numbered from 1, shorter ones first; 0 is the empty one. Each is
+    given by the number of the one that is a byte shorter times 256 plus its last
+    byte, in ascending order, so that it can be searched for.
+    """
+    sizes = np.array([len(piece) for piece in ranks])
+    codes, firsts = np.frombuffer(b"".join(ranks), np.uint8), np.cumsum(sizes) - sizes
+    number, steps, count = np.zeros(len(sizes), np.int64), [], 0
+    for i in range(sizes.max()):
+        longer = np.flatnonzero(sizes > i)
+        new, places = np.unique(number[longer] * 256 + codes[firsts[longer] + i], return_inverse=True)
+        number[longer] = count + 1 + places
+        count += len(new)
+        steps.append(new)
+    rank_of = np.full(count + 1, -1)
+    rank_of[number] = list(ranks.values())
+    return np.concatenate(steps), rank_of
+
+
+def parts_by_rank(pieces: list[bytes], steps: np.ndarray, rank_of: np.ndarray) -> pa.ListArray:
+    """The parts of every byte text that are in the vocabulary, by rank and then from the left.
+
+    Each part is given by the places inside it, where no token starts once it is one.
+    ``steps`` and ``rank_of`` are the ``beginnings`` of the vocabulary.
+    """
+    sizes = np.array([len(piece) for piece in pieces], np.int64)
+    codes = np.frombuffer(b"".join(pieces), np.uint8)
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    start = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    left = sizes[owner] - start
+    at, number, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), [np.zeros(0, np.int64)]
+    for size in range(1, LONG_PIECE + 1):
+        wanted = number * 256 + codes[at + size - 1]
+        places = np.searchsorted(steps, wanted)
+        known = steps[np.minimum(places, len(steps) - 1)] == wanted
+        at, number = at[known], places[known] + 1
+        rank = rank_of[number]
+        if size > 1:
+            own, rank = at[rank >= 0], rank[rank >= 0]
+            found.append(owner[own] << 36 | rank << 12 | start[own] << 6 | start[own] + size)
+        longer = left[at] > size
+        at, number = at[longer], number[longer]
+        if not len(at):
+            break
+    parts = np.sort(np.concatenate(found))
+    ends = np.searchsorted(parts, np.arange(len(pieces) + 1) << 36)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(INSIDE[parts & 4095]))
+
+
+def merge_bytes(parts: Column) -> Column:
+    """Where the tokens of every byte text in an array start, as the bits of a number.
+
+    ``parts`` holds what ``parts_by_rank`` gives for each text. At first a token
+    starts at every byte; a part becomes a token if it spans exactly two of them.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        text = piece.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(text.encode(), 42) % BUCKETS][text] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
+    def apply(starts: Column, inside: Column) -> Column:
+        span = F.shiftleft(inside, 1).bitwiseOR(F.shiftright(inside, 1)).bitwiseOR(inside)
+        spans_two = (F.bit_count(starts.bitwiseAND(inside)) == 1) & (F.bit_count(starts.bitwiseAND(span)) == 3)
+        return F.when(spans_two, starts.bitwiseAND(F.bitwise_not(inside))).otherwise(starts)
 
-def merge_bytes(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of every byte text in an array.
+    return F.transform(parts, lambda merges: F.aggregate(merges, F.lit(-1).cast("long"), apply))
 
-    The merges that a word allows are its parts that are in the vocabulary.
-    The fold takes them by rank and then from the left. A text of marks tells
-    where the tokens of the moment start; a merge takes place if it spans
-    exactly two of them.
-    """
-    longest = min(255, max(map(len, ranks)))
-
-    def encode_all(table: Column) -> Column:
-        def rank(part: Column) -> Column:
-            return table[F.xxhash64(part).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")][part]
-
-        def encode(word: Column) -> Column:
-            size = F.length(word)
-
-            def merges_at(start: Column) -> Column:
-                lengths = F.sequence(F.lit(2), F.least(F.lit(longest), size - start + 1))
-                found = F.transform(
-                    lengths,
-                    lambda n: rank(F.substring(word, start, n)).cast("long") * RANK_UNIT + start.cast("long") * START_UNIT + n,
-                )
-                return F.filter(found, lambda merge: merge.isNotNull())
-
-            def apply(marks: Column, merge: Column) -> Column:
-                start = (F.shiftright(merge, 8).bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
-                n = merge.bitwiseAND(F.lit(0xFF)).cast("int")
-                spans_two = (
-                    (F.substring(marks, start, F.lit(1)) == "1")
-                    & (F.substring(marks, start + n, F.lit(1)) == "1")
-                    & (F.length(F.replace(F.substring(marks, start, n), F.lit("0"))) == 2)
-                )
-                return F.when(spans_two, F.overlay(marks, F.rpad(F.lit("1"), n, F.lit("0")), start, n)).otherwise(marks)
-
-            def tokens(starts: Column) -> Column:
-                ends = F.slice(starts, F.lit(2), F.size(starts))
-                return F.transform(ends, lambda end, i: rank(F.substring(word, starts[i], end - starts[i])))
-
-            merges = F.sort_array(F.flatten(F.transform(F.sequence(F.lit(1), size - 1), merges_at)))
-            marks = F.aggregate(merges, F.rpad(F.lit("1"), size + 1, F.lit("1")), apply)
-            starts = _bind(
-                marks,
-                lambda ends: F.filter(
-                    F.sequence(F.lit(1), size + 1), lambda i: F.substring(ends, i, F.lit(1)) == "1"
-                ),
-            )
-            return F.when(size < 2, F.array(rank(word))).otherwise(_bind(starts, tokens))
-
-        return F.transform(words, encode)
-
-    return _bind(_rank_table(ranks), encode_all)
+
+def tokens_at(piece: bytes, starts: int, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of a byte text whose tokens start at the given bits."""
+    places = [i for i in range(len(piece)) if starts >> i & 1]
+    return [ranks[piece[start:stop]] for start, stop in zip(places, [*places[1:], len(piece)])]
 
 
 def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -146,36 +150,72 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
-def _as_bytes(piece: str) -> str:
-    return piece.encode().decode("latin-1")
+class Vocabulary:
+    """What tasks look pieces up in.
+
+    It travels packed, and only a task that looks something up unpacks it: as Python
+    objects it takes many times the memory.
+    """
+
+    def __init__(self, ranks_file_text: bytes, frequent: list[bytes]):
+        self.ranks_file_text = ranks_file_text
+        self.frequent = frequent
+
+    @cached_property
+    def ranks(self) -> dict[bytes, int]:
+        return _ranks(self.ranks_file_text)
+
+    @cached_property
+    def beginnings(self) -> tuple[np.ndarray, np.ndarray]:
+        return beginnings(self.ranks)
+
+    @cached_property
+    def known(self) -> dict[str, bytes]:
+        """Packed token ids of the entries that are text and of the frequent pieces."""
+        known = {piece.decode(): _packed([rank]) for piece, rank in self.ranks.items() if _is_text(piece)}
+        for part in self.frequent:
+            known.update(pickle.loads(part))
+        return known
 
 
-def frequent_pieces(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> dict[str, bytes]:
-    """Token ids of the pieces that occur in two or more of about 20,000 sampled documents."""
+def frequent_pieces(docs: DataFrame, ranks_file_text: bytes, text_col: str = "text") -> list[bytes]:
+    """Token ids of the pieces that occur in two or more of about 20,000 sampled documents.
+
+    Each item is a pickled dictionary from some of the pieces to their packed ids.
+    """
     share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
     sampled = docs.select(F.lit(0).alias("id"), text_col).sample(share, seed=0)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks_file_text, []))
 
     def start():
+        ranks = shared.value.ranks
+
         def unknown(text: str) -> tuple[list[str]]:
             pieces = {piece: piece.encode() for piece in SPLIT.findall(text)}
-            return ([_as_bytes(p) for p, code in pieces.items() if len(code) <= LONG_PIECE and code not in ranks],)
+            return ([p for p, code in pieces.items() if len(code) <= LONG_PIECE and code not in ranks],)
 
         return unknown
 
+    def find_parts(batches):
+        for batch in batches:
+            parts = parts_by_rank([p.encode() for p in batch["piece"].to_pylist()], *shared.value.beginnings)
+            columns = [pa.ListArray.from_arrays([0, len(parts)], values) for values in (batch["piece"], parts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["pieces", "parts"])
+
+    def pack(batches):
+        for batch in batches:
+            rows = zip(batch["pieces"].to_pylist(), batch["starts"].to_pylist())
+            packed = [
+                pickle.dumps({p: _packed(tokens_at(p.encode(), at, shared.value.ranks)) for p, at in zip(*row)})
+                for row in rows
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], names=["packed"])
+
     pieces = map_texts(sampled, start, {"pieces": pa.list_(pa.string())}, "id", text_col)
     counted = pieces.select(F.explode("pieces").alias("piece")).groupBy("piece").count()
-    folded = (
-        counted.filter("count > 1")
-        .groupBy(F.pmod(F.xxhash64("piece"), F.lit(1024)))
-        .agg(F.collect_list("piece").alias("pieces"))
-        .repartition(256)  # the groups are small but slow to fold
-        .select("pieces", merge_bytes(F.col("pieces"), ranks).alias("ids"))
-    )
-    return {
-        piece.encode("latin-1").decode(): _packed(ids)
-        for row in folded.collect()
-        for piece, ids in zip(row["pieces"], row["ids"])
-    }
+    found = counted.filter("count > 1").select("piece").mapInArrow(find_parts, "pieces array<string>, parts array<array<long>>")
+    folded = found.select("pieces", merge_bytes(F.col("parts")).alias("starts"))
+    return [bytes(row.packed) for row in folded.mapInArrow(pack, "packed binary").collect()]
 
 
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,32 +224,50 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     A NULL or empty text has no ids; repeated rows are encoded each. Special
     tokens are never produced: their strings are ordinary text.
     """
-    ranks = read_ranks(ranks_file)
-    known = {piece.decode(): _packed([rank]) for piece, rank in ranks.items() if _is_text(piece)}
-    known |= frequent_pieces(docs, ranks, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast((known, ranks))
+    with open(ranks_file, "rb") as f:
+        ranks_file_text = f.read()
+    vocabulary = Vocabulary(ranks_file_text, frequent_pieces(docs, ranks_file_text, text_col))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def look_up():
         """Ids of the known pieces; -1, -2, ... stand for the text's other pieces."""
-        known, ranks = shared.value
+        known, ranks = shared.value.known, shared.value.ranks
 
-        def run(text: str) -> tuple[np.ndarray, list[str]]:
+        def ids_of(text: str) -> tuple[bytes, list[bytes]]:
             pieces = SPLIT.findall(text)
             found = list(map(known.get, pieces))
-            others: dict[str, bytes] = {}
+            others: dict[bytes, bytes] = {}
             for i, ids in enumerate(found):
                 if ids is None and len(code := pieces[i].encode()) > LONG_PIECE:
                     found[i] = _packed(merge_long(code, ranks))
                 elif ids is None:
-                    found[i] = others.setdefault(pieces[i], _packed([-1 - len(others)]))
-            return np.frombuffer(b"".join(found), np.int32), [_as_bytes(piece) for piece in others]
-
-        return run
-
-    fields = {"ids": pa.list_(pa.int32()), "others": pa.list_(pa.string())}
-    looked_up = map_texts(docs, look_up, fields, id_col, text_col)
-    merged = looked_up.withColumn("merged", merge_bytes(F.col("others"), ranks)).drop("others")
-    return merged.mapInArrow(_fill_in, merged.select(id_col, "ids").schema)
+                    found[i] = others.get(code) or others.setdefault(code, _packed([-1 - len(others)]))
+            return b"".join(found), list(others)
+
+        def columns_of(texts: list[str]) -> list[pa.Array]:
+            ids, others = zip(*map(ids_of, texts)) if texts else ((), ())
+            listed = pa.array(others, pa.list_(pa.binary()))
+            parts = parts_by_rank([piece for row in others for piece in row], *shared.value.beginnings)
+            return [pa.array(ids, pa.binary()), listed, pa.ListArray.from_arrays(listed.offsets, parts)]
+
+        return columns_of
+
+    def fill_in(batches):
+        """Put the merged ids in the places that were kept for them."""
+        for batch in batches:
+            ranks = shared.value.ranks
+            rows = [
+                _filled(np.frombuffer(ids, np.int32), [tokens_at(*other, ranks) for other in zip(others, starts)])
+                for ids, others, starts in zip(*(batch[c].to_pylist() for c in ("ids", "others", "starts")))
+            ]
+            columns = [batch.column(0), pa.array(rows, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[batch.schema.names[0], "ids"])
+
+    fields = {"ids": pa.binary(), "others": pa.list_(pa.binary()), "parts": pa.list_(pa.list_(pa.int64()))}
+    looked_up = map_text_batches(docs, look_up, fields, id_col, text_col)
+    merged = looked_up.withColumn("starts", merge_bytes(F.col("parts"))).drop("parts")
+    schema = StructType([merged.schema[0], StructField("ids", ArrayType(IntegerType()))])
+    return merged.mapInArrow(fill_in, schema)
 
 
 def _is_text(piece: bytes) -> bool:
@@ -220,6 +278,8 @@ def _is_text(piece: bytes) -> bool:
 
 
 def _filled(ids: np.ndarray, merged: list[list[int]]) -> np.ndarray:
+    if not merged:
+        return ids
     places = np.flatnonzero(ids < 0)
     sizes = np.ones(len(ids), np.int64)
     sizes[places] = [len(merged[-1 - i]) for i in ids[places]]
@@ -229,21 +289,10 @@ def _filled(ids: np.ndarray, merged: list[list[int]]) -> np.ndarray:
     return full
 
 
-def _fill_in(batches):
-    """Put the merged ids in the places that were kept for them."""
-    for batch in batches:
-        rows = [
-            _filled(ids.values.to_numpy(), merged) if merged else ids.values
-            for ids, merged in zip(batch["ids"], batch["merged"].to_pylist())
-        ]
-        ids = pa.array(rows, pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[batch.schema.names[0], "ids"])
-
-
 @lru_cache(2)
 def _pieces_by_rank(ranks_file_text: bytes) -> list[bytes]:
-    ranks = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, ranks_file_text.splitlines())}
-    return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
+    pieces = {rank: piece for piece, rank in _ranks(ranks_file_text).items()}
+    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
 def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:

@@ -70,6 +70,28 @@ def map_texts(
     into the tuple of field values. A NULL text counts as an empty one. Only
     the named columns are read, so other columns of ``docs`` may have any name.
     """
+
+    def start_batches():
+        value_of = start()
+
+        def columns_of(texts: list[str]) -> list[pa.Array]:
+            rows = [value_of(text) for text in texts]
+            return [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(fields.values())]
+
+        return columns_of
+
+    return map_text_batches(docs, start_batches, fields, id_col, text_col, keep)
+
+
+def map_text_batches(
+    docs: DataFrame,
+    start: Callable[[], Callable[[list[str]], list[pa.Array]]],
+    fields: dict[str, pa.DataType],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Like ``map_texts``, with a function that turns many texts into one array per field."""
     share_package(docs.sparkSession.sparkContext)
     use_small_batches(docs.sparkSession)
     carried = [id_col, *keep]
@@ -79,12 +101,9 @@ def map_texts(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value_of = start()
+        columns_of = start()
         for batch in batches:
-            rows = [value_of(text or "") for text in batch.column(len(carried)).to_pylist()]
-            made = [
-                pa.array([row[i] for row in rows], kind) for i, kind in enumerate(fields.values())
-            ]
+            made = columns_of([text or "" for text in batch.column(len(carried)).to_pylist()])
             yield pa.RecordBatch.from_arrays(batch.columns[: len(carried)] + made, schema=schema)
 
     wanted = docs.select(*carried, F.col(text_col).alias("__text"))

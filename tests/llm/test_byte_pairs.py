@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -28,3 +29,21 @@ def test_same_ids_as_tiktoken(spark, ranks_file):
     got = {r.doc_id: (r.ids, bytes(r.decoded)) for r in encoded.collect()}
     assert got == {i: (library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
     assert byte_pairs.encode(docs.limit(0), ranks_file).count() == 0
+
+
+def test_lengths_around_the_longest_folded_piece(spark, ranks_file):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("etaoin") for _ in range(n)) for n in (2, 3, 61, 62, 63, 64, 65) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ranks = byte_pairs.read_ranks(ranks_file)
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    got = {r.doc_id: r.ids for r in byte_pairs.encode(docs, ranks_file).collect()}
+    assert got == {i: library.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
+def test_the_plan_does_not_search_the_vocabulary(spark, ranks_file, capsys):
+    """Expressions search a literal table from end to end, for every part of every rare word."""
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    byte_pairs.encode(docs, ranks_file).explain(True)
+    plan = capsys.readouterr().out
+    assert "aggregate(" in plan and "from_json" not in plan and len(plan) < 50_000
