@@ -47,3 +47,17 @@ def test_the_plan_does_not_search_the_vocabulary(spark, ranks_file, capsys):
     byte_pairs.encode(docs, ranks_file).explain(True)
     plan = capsys.readouterr().out
     assert "aggregate(" in plan and "from_json" not in plan and len(plan) < 50_000
+
+
+def test_frequent_pieces_stay_packed_on_the_driver(spark, ranks_file):
+    rng = random.Random(2)
+    words = ["".join(rng.choice("bcdfghjklmnpqrstvwxz") for _ in range(10)) for _ in range(40_000)]
+    texts = [" ".join(words[i : i + 400]) for i in range(0, len(words), 400)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tracemalloc.start()
+    try:
+        byte_pairs.encode(docs, ranks_file)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12_000_000
