@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerlake.llm import byte_pairs, decontamination, line_dedup, quality, simhash
-from layerlake.session import broadcast_if_small, checkpoint_dir
+from layerlake.session import broadcast_if_small, checkpoint_dir, stored
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -70,7 +70,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, text): the token ids, and the text decoded from them."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE)
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks_file), ranks_file)
+    # in one job with the encoder, the decoder would need more Python workers in memory at the same time
+    encoded = stored(byte_pairs.encode(docs, ranks_file))
+    decoded = byte_pairs.decode(encoded, ranks_file)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 

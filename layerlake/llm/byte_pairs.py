@@ -25,6 +25,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,8 +174,8 @@ class Vocabulary:
     def known(self) -> dict[str, bytes]:
         """Packed token ids of the entries that are text and of the frequent pieces."""
         known = {piece.decode(): _packed([rank]) for piece, rank in self.ranks.items() if _is_text(piece)}
-        for part in self.frequent:
-            known.update(pickle.loads(part))
+        while self.frequent:  # what is unpacked need not stay in memory twice
+            known.update(pickle.loads(self.frequent.pop()))
         return known
 
 
@@ -290,9 +291,9 @@ def _filled(ids: np.ndarray, merged: list[list[int]]) -> np.ndarray:
 
 
 @lru_cache(2)
-def _pieces_by_rank(ranks_file_text: bytes) -> list[bytes]:
+def _pieces_by_rank(ranks_file_text: bytes) -> pa.Array:
     pieces = {rank: piece for piece, rank in _ranks(ranks_file_text).items()}
-    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
+    return pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
 
 
 def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:
@@ -303,10 +304,12 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFra
     with open(ranks_file, "rb") as f:
         table = encoded.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("binary")
-    def join_pieces(ids):
-        pieces = _pieces_by_rank(table.value)
-        return ids.map(lambda row: b"".join(map(pieces.__getitem__, row.tolist())) if row is not None else b"")
+    @F.arrow_udf("binary")
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        pieces = _pieces_by_rank(table.value).take(pa.array(ids.flatten().to_numpy()))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"")
 
     return encoded.withColumn("decoded", join_pieces(ids_col))
 

@@ -15,7 +15,7 @@ with too few words.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -129,17 +129,17 @@ def later_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
-def _without(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     """The texts without the line ranges in ``cuts``, and how many lines that removes."""
     rows = []
-    for text, cut in zip(texts, cuts):
+    for text, cut in zip(texts.to_pylist(), cuts.to_pylist()):
         if cut is None:
             rows.append((None, 0))
             continue
         gone = {line for run in cut for line in range(run["first"], run["last"] + 1)}
         lines = text.split("\n")
         rows.append(("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
-    return pd.DataFrame(rows, columns=["text", "removed_lines"])
+    return pa.array(rows, pa.struct({"text": pa.string(), "removed_lines": pa.int32()}))
 
 
 def remove_repeated_lines(
@@ -179,7 +179,7 @@ def remove_repeated_lines(
     cuts = later_copies(lines, min_words).union(copies).groupBy(F.col("doc").alias("__doc"))
     cuts = cuts.agg(F.collect_list(F.struct("first", "last")).alias("__cut"))
     is_cut = F.col("__cut").isNotNull()
-    without = F.pandas_udf(_without, "text string, removed_lines int")
+    without = F.arrow_udf(_without, "text string, removed_lines int")
     return (
         keyed.join(cuts, "__doc", "left")
         .withColumn("__rest", without(F.when(is_cut, F.col(text_col)), F.col("__cut")))

@@ -2,11 +2,14 @@
 
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 
 import pytest
 import tiktoken
 
+import layerlake
 from layerlake.llm import byte_pairs
 
 
@@ -61,3 +64,20 @@ def test_frequent_pieces_stay_packed_on_the_driver(spark, ranks_file):
     finally:
         tracemalloc.stop()
     assert peak < 12_000_000
+
+
+def test_decoding_nulls_and_unknown_ids(spark, ranks_file):
+    rows = [(1, None), (2, []), (3, [65, 66]), (4, None), (5, [67])]
+    pieces = {rank: piece for piece, rank in byte_pairs.read_ranks(ranks_file).items()}
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    got = {r.doc_id: bytes(r.decoded) for r in byte_pairs.decode(encoded, ranks_file).collect()}
+    assert got == {i: b"".join(pieces[rank] for rank in ids or []) for i, ids in rows}
+    with pytest.raises(Exception, match="out of bounds"):
+        byte_pairs.decode(spark.createDataFrame([(1, [10**6])], "doc_id long, ids array<int>"), ranks_file).collect()
+
+
+def test_python_workers_need_no_pandas():
+    """Workers stay in memory from one job to the next, with every library that a job has loaded."""
+    code = "import sys, layerlake.llm.byte_pairs, layerlake.llm.line_dedup; sys.exit('pandas' in sys.modules)"
+    folder = os.path.dirname(os.path.dirname(layerlake.__file__))
+    assert subprocess.run([sys.executable, "-c", code], cwd=folder).returncode == 0

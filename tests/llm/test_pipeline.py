@@ -1,6 +1,7 @@
 """The corpus stages over small tables with odd rows."""
 
 import random
+import re
 
 import corpus_pipeline
 
@@ -52,3 +53,12 @@ def test_stages_keep_the_columns_and_pass_empty_tables(spark, tmp_path):
         out = stage(spark, docs, str(tmp_path))
         assert out.columns == docs.columns and out.count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_decoder_does_not_run_beside_the_encoder(spark, capsys):
+    """Every Python step of a job has workers of its own, each with a vocabulary in memory."""
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    encoded = corpus_pipeline.encode_texts(spark, docs, "")
+    encoded.explain()
+    assert len(re.findall("MapInArrow|EvalPython", capsys.readouterr().out)) == 1
+    assert {r.doc_id: r.text for r in encoded.collect()} == {1: "a text", 2: ""}
